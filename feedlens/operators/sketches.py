@@ -1,0 +1,60 @@
+"""Mergeable frequency summaries.
+
+Misra-Gries summaries (Agarwal et al., "Mergeable Summaries", PODS 2012): a
+summary of k counters under-counts any item by at most n / (k + 1) for n
+counted occurrences, and two summaries merge by adding counters and cutting
+back to k. Every task builds one summary of its rows, so a task emits at most
+k rows whatever its input, and the merge of all task summaries is small.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship the task functions by value, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _cut(counts: dict, k: int) -> dict:
+    """Reduce a counter map to at most ``k`` counters (Misra-Gries step)."""
+    if len(counts) <= k:
+        return counts
+    values = sorted(counts.values(), reverse=True)
+    threshold = values[k]
+    return {key: c - threshold for key, c in counts.items() if c > threshold}
+
+
+def _task_summary(column: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for batch in batches:
+            for key, n in batch[column].dropna().value_counts().items():
+                counts[key] = counts.get(key, 0) + int(n)
+            if len(counts) > 4 * k:
+                counts = _cut(counts, k)
+        counts = _cut(counts, k)
+        yield pd.DataFrame({column: list(counts.keys()),
+                            "count": pd.Series(list(counts.values()), dtype="int64")})
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
+    """A Misra-Gries summary of ``column``: ``(column, count)``, <= k rows.
+
+    Counts are lower bounds of the true counts, short by at most
+    (non-null values) / (k + 1).
+    """
+    schema = f"`{column}` string, count long"
+    per_task = df.select(column).mapInPandas(_task_summary(column, k), schema)
+    merged = per_task.groupBy(column).agg(F.sum("count").alias("count"))
+    cut = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.min("count").alias("c")).first()
+    threshold = cut["c"] if cut["n"] > k else 0
+    return (merged.withColumn("count", F.col("count") - F.lit(threshold))
+            .where(F.col("count") > 0))
