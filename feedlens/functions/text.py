@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 # underscores. Combining marks end a tag, so '#café' (precomposed) is whole.
 HASHTAG_PATTERN = r"#[\p{L}\p{N}_]+"
 
-# One white-space character as the tokenizer splits on it: space, tab, line
-# feed, carriage return, form feed, vertical tab.
-WHITESPACE_CLASS = r"[ \t\n\r\f\x0B]"
-
 # The HTML entities decoded in scored text, with their characters; '&amp;' is
 # decoded last so that '&amp;lt;' becomes '&lt;' and not '<'.
 HTML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
@@ -31,18 +27,24 @@ def normalised_tags(tags: Column) -> Column:
         F.coalesce(tags, F.array().cast("array<string>")), lambda t: F.lower(t)))
 
 
-def tokens(text: Column) -> Column:
-    """Lower-case ``text`` and split it at every single white-space character.
+def tokens_sql(column: str) -> str:
+    """SQL of :func:`tokens` over column ``column`` (for ``SQLTransformer``)."""
+    low = f"lower(`{column}`)"
+    trimmed = f"regexp_replace({low}, '\\\\s+\\\\z', '')"
+    return (f"CASE WHEN `{column}` IS NULL THEN CAST(NULL AS ARRAY<STRING>) "
+            f"WHEN {low} <> '' AND {trimmed} = '' THEN CAST(array() AS ARRAY<STRING>) "
+            f"ELSE split({trimmed}, '\\\\s', -1) END")
+
+
+def tokens(column: str) -> Column:
+    """Lower-case a text column and split it at every single white-space
+    character (space, tab, line feed, carriage return, form feed, vertical tab).
 
     Trailing empty tokens are dropped, leading and inner ones kept; text made
     only of white space gives an empty list and null gives null. This is the
     tokenizer of the sentiment model, written with built-in expressions.
     """
-    lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
-    return (F.when(text.isNull(), F.lit(None).cast("array<string>"))
-            .when((trimmed == "") & (lowered != ""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, WHITESPACE_CLASS, -1)))
+    return F.expr(tokens_sql(column))
 
 
 def scored_text(html: Column) -> Column:
