@@ -22,9 +22,11 @@ def hashtags_in_text(text: Column) -> Column:
 
 
 def normalised_tags(tags: Column) -> Column:
-    """Lower-cased tag names of one record, each once; null gives []."""
-    return F.array_distinct(F.transform(
-        F.coalesce(tags, F.array().cast("array<string>")), lambda t: F.lower(t)))
+    """Lower-cased tag names of one record, each once; null gives [] and null
+    elements are no tags."""
+    present = F.filter(F.coalesce(tags, F.array().cast("array<string>")),
+                       lambda t: t.isNotNull())
+    return F.array_distinct(F.transform(present, lambda t: F.lower(t)))
 
 
 def tokens_sql(column: str) -> str:
