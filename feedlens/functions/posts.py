@@ -38,12 +38,13 @@ def post_variant(value: Column) -> Column:
     byte-order mark, trailing text) or JSON but not an object.
     """
     text = value_text(value)
-    parsed = F.try_parse_json(text)
+    # Valid JSON that starts with '{' and ends with '}' is one object; checking
+    # the text is cheaper than deriving the parsed value's schema.
     return F.when(
         F.is_valid_utf8(text)
-        & F.rtrim(text).endswith("}")
-        & F.schema_of_variant(parsed).startswith("OBJECT"),
-        parsed,
+        & F.ltrim(text).startswith("{")
+        & F.rtrim(text).endswith("}"),
+        F.try_parse_json(text),
     )
 
 

@@ -39,8 +39,11 @@ def _task_summary(column: str, k: int):
             if len(counts) > 4 * k:
                 counts = _cut(counts, k)
         counts = _cut(counts, k)
-        yield pd.DataFrame({column: list(counts.keys()),
-                            "count": pd.Series(list(counts.values()), dtype="int64")})
+        if counts:
+            yield pd.DataFrame({
+                column: pd.Series(list(counts.keys()), dtype="string"),
+                "count": pd.Series(list(counts.values()), dtype="int64"),
+            })
     return summarise
 
 
