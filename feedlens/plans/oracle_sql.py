@@ -1,9 +1,9 @@
-"""All DuckDB reference SQL of the reports, by report name."""
+"""All DuckDB DuckDB SQL of the reports, by report name."""
 
 from feedlens.plans import archive_sql, corpus_sql, feed_sql, statuses_sql
 
 
-def reference_sql() -> dict[str, str]:
+def oracle_sql() -> dict[str, str]:
     out: dict[str, str] = {}
     for module in (feed_sql, corpus_sql, statuses_sql, archive_sql):
         out.update(module.SQL)

@@ -1,4 +1,4 @@
-"""Comparing a report with its DuckDB reference SQL as multisets of rows."""
+"""Comparing a report with the DuckDB SQL that states it, as multisets of rows."""
 
 from __future__ import annotations
 
