@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import posts as P
+from feedlens.functions.pinning import computed_once
 from feedlens.functions.text import normalised_tags
 
 DEFAULT_KEYWORD = "AI"
@@ -24,30 +25,18 @@ def parse_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
 
     A null, non-UTF-8, truncated or non-object value gives all post fields
     null; a field of the wrong JSON type is null while the others survive.
-    The JSON is parsed once per record (first projection), the fields are read
-    from the parsed value (second projection).
+    The JSON is parsed once per record (first projection, pinned so filters on
+    decoded fields cannot inline the parse), the fields are read from the
+    parsed value (second projection). Filters on raw record columns should be
+    applied before decoding, where they still reach the scan.
     """
     extra = ["value"] if keep_value else []
     staged = records.select("partition", "offset", "broker_ts", *extra,
-                            parsed_once(P.post_variant(F.col("value"))).alias("_post"))
+                            computed_once(P.post_variant(F.col("value"))).alias("_post"))
     return staged.select("partition", "offset", "broker_ts", *extra,
                          *P.post_fields(F.col("_post")))
 
 
-def parsed_once(parsed: Column) -> Column:
-    """``parsed`` guarded by an always-true non-deterministic condition.
-
-    The optimizer pushes filters below a deterministic projection by inlining
-    its expressions, which would repeat the JSON parse once for every
-    predicate on a decoded field. A non-deterministic projection is neither
-    crossed by filters nor inlined into the next projection, so each record
-    is parsed exactly once. The guard (the task's partition id is never
-    negative) costs nothing per row. Filters on raw record columns should be
-    applied before decoding, where they still reach the scan.
-    """
-    return F.when(F.spark_partition_id() >= 0, parsed)
-
-
 def contains_keyword(content: Column, keyword: str = DEFAULT_KEYWORD) -> Column:
     """Case-sensitive substring test on the decoded content; null never matches."""
     return F.coalesce(content.contains(keyword), F.lit(False))
