@@ -50,7 +50,13 @@ def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
              .orderBy("term_index").collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(
         vocab or [""], inputCol="words", outputCol="features")
-    features = vectorizer.transform(words).select("features", label_col).cache()
+    features = vectorizer.transform(words).select("features", label_col)
+    # The optimizer passes over the features up to MAX_ITER times: spread
+    # them over at least as many tasks as there are cores.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if features.rdd.getNumPartitions() < cores:
+        features = features.repartition(cores)
+    features = features.cache()
     try:
         lr = LogisticRegression(featuresCol="features", labelCol=label_col,
                                 maxIter=MAX_ITER, regParam=0.0, elasticNetParam=0.0,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.config import shared_root
 from feedlens.operators.topk import top_k
 
 
@@ -38,8 +39,12 @@ def top_terms(totals: DataFrame, k: int) -> DataFrame:
     A histogram of frequencies (one row per distinct tf value, far fewer than
     terms) gives the smallest frequency t that still reaches the k-th place;
     only terms with tf >= t compete in the final take-ordered step, whose
-    numbering then runs over at most k rows.
+    numbering then runs over at most k rows. The per-term totals are
+    checkpointed to the shared folder first, so the corpus is tokenised and
+    counted once for both passes.
     """
+    shared_root(totals.sparkSession)
+    totals = totals.checkpoint()
     hist = totals.groupBy("tf").agg(F.count(F.lit(1)).alias("_terms"))
     down = Window.orderBy(F.col("tf").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

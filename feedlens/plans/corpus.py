@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.config import shared_root
 from feedlens.functions.text import hashtags_in_text, tokens
 from feedlens.functions.time import corpus_wall_time
 from feedlens.operators.sampling import exact_stratified_sample, hash_split
@@ -174,7 +175,10 @@ def sampled_dashboard_reports(spark: SparkSession, base: str,
     """The dashboard recomputed over the stratified sample, in long form:
     ``report, rank, key, count`` for the label distribution, posts per day,
     top hashtags, top users and the user-by-hour heatmap."""
-    sample = stratified_sample(spark, base, seed)
+    # Written once to the shared checkpoint folder: the five reports below
+    # read the sample instead of drawing it five times.
+    shared_root(spark)
+    sample = stratified_sample(spark, base, seed).checkpoint()
     parts = [
         sentiment_distribution_of(sample).select(
             F.lit("sentiment_distribution").alias("report"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import posts as P
+from feedlens.functions.pinning import computed_once
 from feedlens.functions.text import normalised_tags
 from feedlens.functions.time import hour_start, utc_day, utc_hour
 from feedlens.operators import posts as ops
@@ -161,7 +162,7 @@ def daily_feed_activity(spark: SparkSession, base: str,
 
 def with_validation(records: DataFrame) -> DataFrame:
     """Records plus ``reason``: the first failed check, or ``ok``."""
-    staged = records.select("*", P.post_variant(F.col("value")).alias("_post"))
+    staged = records.select("*", computed_once(P.post_variant(F.col("value"))).alias("_post"))
     return staged.select(
         *records.columns,
         P.validation_reason(F.col("value"), F.col("_post")).alias("reason"))

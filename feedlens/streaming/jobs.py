@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.functions import posts as P
+from feedlens.functions.pinning import computed_once
 from feedlens.operators import posts as ops
 from feedlens.plans.archive import topic_keyword_rows
 from feedlens.plans.feed import avg_post_length_of, hourly_keyword_counts_of
@@ -94,7 +95,7 @@ def validation_router(quarantine_path: str, parsed_path: str) -> BatchWriter:
     """Write failing records (with reason and text) to the quarantine table
     and the valid ones, parsed, to the posts table; both per epoch."""
     def route(batch: DataFrame, epoch_id: int) -> None:
-        staged = batch.select("*", P.post_variant(F.col("value")).alias("_post"))
+        staged = batch.select("*", computed_once(P.post_variant(F.col("value"))).alias("_post"))
         checked = staged.select(
             *batch.columns, "_post",
             P.validation_reason(F.col("value"), F.col("_post")).alias("reason")).persist()
