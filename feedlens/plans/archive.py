@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from feedlens.config import new_work_dir
 from feedlens.functions.time import utc_day
 from feedlens.operators import posts as ops
+from feedlens.plans.commits import restart_plan_of
 from feedlens.schemas import ARCHIVE_SCHEMA
 from feedlens.sources.tables import archived_posts, commit_log, feed_records
 
@@ -87,22 +88,59 @@ def resume_offsets(commits: DataFrame, records: DataFrame,
                     F.coalesce("committed", "first_offset").alias("resume_offset")))
 
 
-def archive_resume_after_stop(spark: SparkSession, base: str) -> DataFrame:
+def archive_resume_after_stop(spark: SparkSession, base: str,
+                              query: str = ARCHIVE_QUERY) -> DataFrame:
     """Keyword records from the resume offset on that the archive lacks.
 
-    The per-partition resume table has one row per topic partition; the anti
-    join drops records an unfinished batch already wrote.
+    The per-partition resume table has one row per topic partition (a
+    broadcast bounded by the topic's partition count). Stored keys before the
+    resume offset cannot match, so only stored rows from it on enter the anti
+    join that drops records an unfinished batch already wrote.
     """
     records = feed_records(spark, base)
-    resume = resume_offsets(commit_log(spark, base), records)
+    resume = F.broadcast(resume_offsets(commit_log(spark, base), records, query))
     todo = (topic_keyword_rows(records)
-            .join(F.broadcast(resume), "src_partition")
+            .join(resume, "src_partition")
             .where(F.col("src_offset") >= F.col("resume_offset"))
             .drop("resume_offset"))
-    stored = archived_posts(spark, base).select(*KEY)
+    stored = (archived_posts(spark, base).select(*KEY)
+              .join(resume, "src_partition")
+              .where(F.col("src_offset") >= F.col("resume_offset"))
+              .drop("resume_offset"))
     return todo.join(stored, list(KEY), "left_anti")
 
 
+def resumed_rows(spark: SparkSession, base: str,
+                 query: str = ARCHIVE_QUERY) -> DataFrame:
+    """The rows a restarted archive query writes, with the epoch that writes
+    them: the open micro-batch is run again under its own epoch id (its
+    logged offset range), records after it go to the next epoch.
+
+    The per-partition plan has one row per topic partition (broadcast); the
+    anti join against stored keys only looks at stored rows from the resume
+    offset on.
+    """
+    records = feed_records(spark, base)
+    commits = commit_log(spark, base)
+    resume = resume_offsets(commits, records, query)
+    plan = (restart_plan_of(commits).where(F.col("query_name") == query)
+            .select("src_partition", "next_epoch", "replay_start", "replay_end"))
+    todo = archive_resume_after_stop(spark, base, query)
+    epoch = (F.when(F.col("replay_end").isNotNull()
+                    & (F.col("src_offset") < F.col("replay_end")), F.col("next_epoch"))
+             .otherwise(F.coalesce(F.col("next_epoch"), F.lit(0)) + 1))
+    return (todo.join(F.broadcast(plan), "src_partition", "left")
+            .withColumn("epoch_id", epoch.cast("long"))
+            .drop("next_epoch", "replay_start", "replay_end"))
+
+
+def append_resumed(rows: DataFrame, folder: str) -> None:
+    """Append resumed rows by epoch; writing the same epochs again replaces
+    them, so a second resume after a crash adds nothing twice."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("epoch_id").parquet(folder))
+
+
 def archive_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
     """Records stored by more than one archive row: copies, distinct versions
     and the epochs that wrote them. Identical rows are counted per distinct

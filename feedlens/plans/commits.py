@@ -57,7 +57,11 @@ def stream_commit_gaps(spark: SparkSession, base: str) -> DataFrame:
 def restart_plan(spark: SparkSession, base: str) -> DataFrame:
     """Per query and partition: the resume offset, the next epoch and the
     offsets of the open (started, uncommitted) batch to run again."""
-    entries = log_entries(commit_log(spark, base))
+    return restart_plan_of(commit_log(spark, base))
+
+
+def restart_plan_of(commits: DataFrame) -> DataFrame:
+    entries = log_entries(commits)
     committed = F.col("status") == "committed"
     plan = (entries.groupBy("query_name", "src_partition")
             .agg(F.max(F.when(committed, F.col("end_offset"))).alias("_done_to"),

@@ -78,6 +78,14 @@ def append_scores(scored: DataFrame, table: str, batch_id: str) -> None:
      .write.mode("append").partitionBy("batch_id").parquet(table))
 
 
+def append_scores_jdbc(scored: DataFrame, url: str, table: str,
+                       properties: dict[str, str]) -> None:
+    """Append ``text, prediction`` to a database scores table whose id column
+    is generated by the database; the prediction is cast to an integer."""
+    (scored.select("text", F.col("prediction").cast("int").alias("prediction"))
+     .write.mode("append").jdbc(url, table, properties=properties))
+
+
 def scored_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """Posts plus ``prediction`` of their plain text (markup removed)."""
     return model_ops.predict(model, posts.withColumn("text", scored_text(F.col("content"))))

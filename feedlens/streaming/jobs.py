@@ -30,6 +30,7 @@ CLOSED_QUERY = "closed_hourly_counts"
 ARCHIVE_QUERY = "keyword_archive"
 SCORING_QUERY = "live_sentiment"
 ROUTER_QUERY = "validation_router"
+DEDUP_QUERY = "deduplicated_posts"
 
 
 # --- stream transforms ------------------------------------------------------
@@ -58,6 +59,19 @@ def closed_counts_stream(records: DataFrame, lateness: str = "1 hour",
                     F.col("w.end").alias("window_end"), "count"))
 
 
+def deduplicated_posts_stream(records: DataFrame, lateness: str = "3 days") -> DataFrame:
+    """Posts with the producer's resent copies removed as they arrive.
+
+    A post is (user_id, event time, content); a copy arriving within
+    ``lateness`` of the newest event time seen is dropped, and the state of a
+    post is released once the watermark passes it, so state stays bounded.
+    Posts missing any key field are dropped.
+    """
+    posts = ops.identified_posts(ops.parse_records(records))
+    return (posts.withWatermark("event_ts", lateness)
+            .dropDuplicatesWithinWatermark(list(ops.POST_KEY)))
+
+
 def archive_stream(records: DataFrame, keyword: str = ops.DEFAULT_KEYWORD) -> DataFrame:
     """Keyword records in archive layout (stateless)."""
     return topic_keyword_rows(records, keyword)

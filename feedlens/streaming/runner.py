@@ -37,6 +37,15 @@ def start_query(stream: DataFrame, name: str, checkpoint_root: str,
     return w.start()
 
 
+def start_console(stream: DataFrame, name: str, output_mode: str = "complete",
+                  rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch's result (for inspecting a job by hand; the
+    console sink keeps no progress, so it needs no checkpoint of its own)."""
+    return (stream.writeStream.queryName(name).outputMode(output_mode)
+            .format("console").option("numRows", str(rows)).option("truncate", "false")
+            .start())
+
+
 def run_until_caught_up(stream: DataFrame, name: str, checkpoint_root: str,
                         writer: BatchWriter, output_mode: str = "append") -> None:
     """Process all available input with ``name``'s checkpoint and stop."""
