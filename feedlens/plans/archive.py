@@ -159,11 +159,12 @@ def export_by_day(archive: DataFrame, folder: str) -> None:
     """Write the archive one folder per UTC day of the post (``day=...``).
 
     Dynamic partition overwrite replaces only the days present in
-    ``archive``; rows are clustered by day first so each task writes few
-    files.
+    ``archive``. Rows are rebalanced by day first, so each task writes few
+    files, and AQE splits a day that is much larger than the others over
+    several tasks instead of sending it to one.
     """
     rows = latest_stored(archive).withColumn("day", utc_day(F.col("posted_at")))
-    (rows.repartition("day")
+    (rows.hint("rebalance", "day")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(folder))

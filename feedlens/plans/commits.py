@@ -8,13 +8,16 @@ a restart must resume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.operators.sequence import with_previous
 from feedlens.sources.tables import commit_log, feed_records
 
 ENTRY = ("query_name", "src_partition", "epoch_id", "start_offset", "end_offset",
          "status")
+# Epochs per window group when chaining a partition's log.
+EPOCH_BLOCK = 1024
 # Distinct query names of a log are few; beyond this the pairing is a join.
 MAX_BROADCAST_QUERIES = 10_000
 
@@ -28,8 +31,8 @@ def stream_commit_gaps(spark: SparkSession, base: str) -> DataFrame:
     """One row per problem: ``replayed``, ``conflict``, ``gap`` or ``overlap``.
 
     The gap check compares each epoch's smallest start with the end offset of
-    the nearest smaller epoch, a lag over the epochs of one query partition:
-    one row per micro-batch, a log that stays small next to the data.
+    the nearest smaller epoch. The previous epoch is found per block of
+    ``EPOCH_BLOCK`` epochs, so no task sorts a long-running query's whole log.
     """
     entries = log_entries(commit_log(spark, base))
     null_long = F.lit(None).cast("long")
@@ -43,8 +46,9 @@ def stream_commit_gaps(spark: SparkSession, base: str) -> DataFrame:
     conflict = epochs.where(F.col("ranges") > 1).select(
         "query_name", "src_partition", "epoch_id", F.lit("conflict").alias("kind"),
         null_long.alias("expected_offset"), null_long.alias("actual_offset"))
-    w = Window.partitionBy("query_name", "src_partition").orderBy("epoch_id")
-    chained = epochs.withColumn("expected_offset", F.lag("end").over(w))
+    chained = with_previous(epochs, ["query_name", "src_partition"], "epoch_id",
+                            F.floor(F.col("epoch_id") / EPOCH_BLOCK), ["end"]
+                            ).withColumnRenamed("prev_end", "expected_offset")
     breaks = (chained.where(F.col("expected_offset").isNotNull()
                             & (F.col("start") != F.col("expected_offset")))
               .select("query_name", "src_partition", "epoch_id",

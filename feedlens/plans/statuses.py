@@ -8,11 +8,12 @@ one current row per status, and measure engagement growth.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.config import path_exists
 from feedlens.functions.time import utc_iso_text
+from feedlens.operators.sequence import with_previous
 from feedlens.sources.tables import timeline_statuses
 
 MESSAGE_FIELDS = ("user_id", "content", "timestamp", "favourites", "reblogs",
@@ -51,7 +52,7 @@ def publish_status_messages(spark: SparkSession, base: str) -> DataFrame:
     return status_messages_of(timeline_statuses(spark, base))
 
 
-def _one_row_per_poll(statuses: DataFrame) -> DataFrame:
+def one_row_per_poll(statuses: DataFrame) -> DataFrame:
     """One row per (status, poll): identical repeats collapse; among differing
     rows of one poll the larger favourites, reblogs, then content wins."""
     state = F.struct("favourites_count", "reblogs_count", "content",
@@ -70,14 +71,16 @@ def publish_changed_statuses(spark: SparkSession, base: str) -> DataFrame:
 
     A non-published poll equals the last published state, so comparing with
     the previous poll is the same as comparing with the last published one.
-    The window is per status, whose polls are few.
+    The previous poll is found per (status, hour of poll): a group holds at
+    most one poll cycle's worth of rows per hour, however long a status is
+    polled.
     """
-    polls = _one_row_per_poll(timeline_statuses(spark, base))
-    state = F.struct("content", "favourites_count", "reblogs_count", "tag_names")
-    w = Window.partitionBy("status_id").orderBy("polled_at")
-    changed = (polls.withColumn("_state", state)
-               .withColumn("_prev", F.lag("_state").over(w))
-               .where(F.col("_prev").isNull() | (F.col("_state") != F.col("_prev"))))
+    polls = one_row_per_poll(timeline_statuses(spark, base)).withColumn(
+        "_state", F.struct("content", "favourites_count", "reblogs_count", "tag_names"))
+    chained = with_previous(polls, ["status_id"], "polled_at",
+                            F.date_trunc("hour", F.col("polled_at")), ["_state"])
+    changed = chained.where(F.col("prev__state").isNull()
+                            | (F.col("_state") != F.col("prev__state")))
     return changed.select(
         "status_id", "polled_at", F.col("account_id").alias("user_id"), "content",
         utc_iso_text(F.col("created_at")).alias("timestamp"),
@@ -90,65 +93,67 @@ STATE_COLUMNS = ("status_id", "account_id", "acct", "created_at", "edited_at",
                  "tag_names", "first_polled_at", "last_polled_at", "polls")
 
 
-def status_state_of(statuses: DataFrame) -> DataFrame:
-    """Partial state per status from raw polls, with the poll times seen.
+LATEST = ("polled_at", "favourites_count", "reblogs_count", "content", "account_id",
+          "acct", "created_at", "edited_at", "replies_count", "tag_names")
 
-    The state merges associatively (see :func:`merge_status_state`), so the
-    polls may be applied in any order and any batching.
-    """
-    polls = _one_row_per_poll(statuses)
-    latest = F.struct("polled_at", "favourites_count", "reblogs_count", "content",
-                      "account_id", "acct", "created_at", "edited_at",
-                      "replies_count", "tag_names")
+
+def status_state_of(polls: DataFrame) -> DataFrame:
+    """One current row per status from its per-poll rows: the latest poll
+    wins (ties: larger counters, then content). Struct maxima and minima are
+    partial aggregates, so a status polled very often is pre-reduced in every
+    task before the shuffle."""
     return (polls.groupBy("status_id")
-            .agg(F.max(latest).alias("_l"),
-                 F.min("polled_at").alias("first_polled_at"),
-                 F.collect_set("polled_at").alias("poll_times"))
-            .select("status_id", "_l.*", "first_polled_at", "poll_times")
+            .agg(F.max(F.struct(*LATEST)).alias("_l"),
+                 F.min("polled_at").alias("first_polled_at"))
+            .select("status_id", "_l.*", "first_polled_at")
             .withColumnRenamed("polled_at", "last_polled_at"))
 
 
 def merge_status_state(stored: DataFrame, update: DataFrame) -> DataFrame:
-    """Upsert: combine stored state rows with new ones, keyed by status_id.
-
-    The latest poll wins (ties: larger counters, then content); the first poll
-    time is the minimum and the poll times are united. The poll times of one
-    status are bounded by how long it stays in the polled timeline.
-    """
-    cols = ["status_id", "last_polled_at", "favourites_count", "reblogs_count",
-            "content", "account_id", "acct", "created_at", "edited_at",
-            "replies_count", "tag_names", "first_polled_at", "poll_times"]
+    """Upsert: combine stored state rows with new ones, keyed by status_id
+    (same rule as :func:`status_state_of`, so order and batching do not
+    matter)."""
+    cols = ["status_id", "last_polled_at", *LATEST[1:], "first_polled_at"]
     both = stored.select(*cols).unionByName(update.select(*cols))
-    latest = F.struct(*cols[1:11])
     return (both.groupBy("status_id")
-            .agg(F.max(latest).alias("_l"),
-                 F.min("first_polled_at").alias("first_polled_at"),
-                 F.array_distinct(F.flatten(F.collect_list("poll_times"))).alias("poll_times"))
-            .select("status_id", "_l.*", "first_polled_at", "poll_times"))
+            .agg(F.max(F.struct(*cols[1:11])).alias("_l"),
+                 F.min("first_polled_at").alias("first_polled_at"))
+            .select("status_id", "_l.*", "first_polled_at"))
+
+
+def poll_keys(statuses: DataFrame) -> DataFrame:
+    """Distinct (status_id, polled_at): the polls seen, each once."""
+    return statuses.select("status_id", "polled_at").distinct()
 
 
-def finish_state(state: DataFrame) -> DataFrame:
-    return state.select(*STATE_COLUMNS[:-1],
-                        F.size("poll_times").cast("long").alias("polls"))
+def finish_state(state: DataFrame, polls: DataFrame) -> DataFrame:
+    """The state table with ``polls`` = distinct poll times of each status."""
+    counts = polls.groupBy("status_id").agg(F.count(F.lit(1)).alias("polls"))
+    return state.join(counts, "status_id").select(*STATE_COLUMNS)
 
 
 def latest_status_state(spark: SparkSession, base: str) -> DataFrame:
     """One current row per status: values of its latest poll."""
-    return finish_state(status_state_of(timeline_statuses(spark, base)))
+    statuses = timeline_statuses(spark, base)
+    return finish_state(status_state_of(one_row_per_poll(statuses)), poll_keys(statuses))
 
 
 def upsert_status_table(spark: SparkSession, batch: DataFrame, table: str,
                         new_version: str) -> DataFrame:
-    """Apply a batch of raw polls to the stored state at ``table`` and write
+    """Apply a batch of raw polls to the status table at ``table`` and write
     the result to ``new_version`` (a new folder; the old one stays readable
-    until readers move over). Returns the new state."""
-    update = status_state_of(batch)
+    until readers move over). The table keeps two parts: ``state`` (one row
+    per status) and ``polls`` (distinct poll keys), so re-delivered polls are
+    counted once. Returns the finished table."""
+    state = status_state_of(one_row_per_poll(batch))
+    polls = poll_keys(batch)
     if path_exists(spark, table):
-        merged = merge_status_state(spark.read.parquet(table), update)
-    else:
-        merged = update
-    merged.write.mode("overwrite").parquet(new_version)
-    return spark.read.parquet(new_version)
+        state = merge_status_state(spark.read.parquet(f"{table}/state"), state)
+        polls = polls.unionByName(spark.read.parquet(f"{table}/polls")).distinct()
+    state.write.mode("overwrite").parquet(f"{new_version}/state")
+    polls.write.mode("overwrite").parquet(f"{new_version}/polls")
+    return finish_state(spark.read.parquet(f"{new_version}/state"),
+                        spark.read.parquet(f"{new_version}/polls"))
 
 
 def status_engagement_growth(spark: SparkSession, base: str) -> DataFrame:

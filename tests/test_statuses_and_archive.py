@@ -32,20 +32,23 @@ def test_published_value_decodes_to_its_columns(spark, sf001):
         r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{6})?\+00:00$")).count() == 0
 
 
+def _state_of(raw):
+    return statuses.status_state_of(statuses.one_row_per_poll(raw))
+
+
 def test_status_state_is_order_and_batch_independent(spark, sf001):
     polls = timeline_statuses(spark, sf001)
-    whole = statuses.finish_state(statuses.status_state_of(polls))
+    keys = statuses.poll_keys(polls)
+    whole = statuses.latest_status_state(spark, sf001)
     cut = polls.agg(F.expr("percentile_approx(unix_micros(polled_at), 0.5)")).first()[0]
     early = polls.where(F.unix_micros("polled_at") <= cut)
     late = polls.where(F.unix_micros("polled_at") > cut)
-    forward = statuses.merge_status_state(statuses.status_state_of(early),
-                                          statuses.status_state_of(late))
-    backward = statuses.merge_status_state(statuses.status_state_of(late),
-                                           statuses.status_state_of(early))
+    forward = statuses.merge_status_state(_state_of(early), _state_of(late))
+    backward = statuses.merge_status_state(_state_of(late), _state_of(early))
     # a batch delivered twice changes nothing either
-    twice = statuses.merge_status_state(forward, statuses.status_state_of(late))
+    twice = statuses.merge_status_state(forward, _state_of(late))
     for state in (forward, backward, twice):
-        assert _same(statuses.finish_state(state), whole)
+        assert _same(statuses.finish_state(state, keys), whole)
 
 
 def test_upsert_table_versions(spark, sf001, scratch_dir):
@@ -55,9 +58,13 @@ def test_upsert_table_versions(spark, sf001, scratch_dir):
     statuses.upsert_status_table(spark, polls.where(F.unix_micros("polled_at") <= cut),
                                  f"{scratch_dir}/none", v1)
     v2 = f"{scratch_dir}/state-v2"
-    state = statuses.upsert_status_table(
+    table = statuses.upsert_status_table(
         spark, polls.where(F.unix_micros("polled_at") > cut), v1, v2)
-    assert _same(statuses.finish_state(state), statuses.latest_status_state(spark, sf001))
+    assert _same(table, statuses.latest_status_state(spark, sf001))
+    # polls delivered again leave the table as it was
+    v3 = f"{scratch_dir}/state-v3"
+    again = statuses.upsert_status_table(spark, polls, v2, v3)
+    assert _same(again, table)
 
 
 def test_export_by_day_rewrites_only_given_days(spark, sf001, scratch_dir):
@@ -86,3 +93,14 @@ def test_merge_is_idempotent(spark, sf001):
     again = archive.merge_into_archive(
         stored, archive.topic_keyword_rows(archive.feed_records(spark, sf001)))
     assert _same(again, merged)
+
+
+def test_previous_row_across_buckets(spark):
+    from feedlens.operators.sequence import with_previous
+    # Made-up sequences: key "a" spans three buckets with a gap, key "b" one row.
+    rows = [("a", t, f"v{t}") for t in (1, 2, 5, 6, 7, 30, 31)] + [("b", 4, "w")]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = {(r["k"], r["t"]): r["prev_v"] for r in
+           with_previous(df, ["k"], "t", F.floor(F.col("t") / 5), ["v"]).collect()}
+    assert got == {("a", 1): None, ("a", 2): "v1", ("a", 5): "v2", ("a", 6): "v5",
+                   ("a", 7): "v6", ("a", 30): "v7", ("a", 31): "v30", ("b", 4): None}
