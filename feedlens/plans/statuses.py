@@ -99,13 +99,14 @@ LATEST = ("polled_at", "favourites_count", "reblogs_count", "content", "account_
 
 def status_state_of(polls: DataFrame) -> DataFrame:
     """One current row per status from its per-poll rows: the latest poll
-    wins (ties: larger counters, then content). Struct maxima and minima are
-    partial aggregates, so a status polled very often is pre-reduced in every
-    task before the shuffle."""
+    wins (ties: larger counters, then content); ``polls`` counts the per-poll
+    rows. Struct maxima and minima are partial aggregates, so a status polled
+    very often is pre-reduced in every task before the shuffle."""
     return (polls.groupBy("status_id")
             .agg(F.max(F.struct(*LATEST)).alias("_l"),
-                 F.min("polled_at").alias("first_polled_at"))
-            .select("status_id", "_l.*", "first_polled_at")
+                 F.min("polled_at").alias("first_polled_at"),
+                 F.count(F.lit(1)).alias("polls"))
+            .select("status_id", "_l.*", "first_polled_at", "polls")
             .withColumnRenamed("polled_at", "last_polled_at"))
 
 
@@ -127,15 +128,18 @@ def poll_keys(statuses: DataFrame) -> DataFrame:
 
 
 def finish_state(state: DataFrame, polls: DataFrame) -> DataFrame:
-    """The state table with ``polls`` = distinct poll times of each status."""
+    """The state table with ``polls`` recounted from the distinct poll keys
+    (needed after merging batches, where a poll may have come twice)."""
     counts = polls.groupBy("status_id").agg(F.count(F.lit(1)).alias("polls"))
-    return state.join(counts, "status_id").select(*STATE_COLUMNS)
+    return state.drop("polls").join(counts, "status_id").select(*STATE_COLUMNS)
 
 
 def latest_status_state(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per status: values of its latest poll."""
+    """One current row per status: values of its latest poll. Within one
+    batch the per-poll rows are already one per distinct poll time, so their
+    count is the number of polls."""
     statuses = timeline_statuses(spark, base)
-    return finish_state(status_state_of(one_row_per_poll(statuses)), poll_keys(statuses))
+    return status_state_of(one_row_per_poll(statuses)).select(*STATE_COLUMNS)
 
 
 def upsert_status_table(spark: SparkSession, batch: DataFrame, table: str,
