@@ -90,7 +90,8 @@ def model_location(spark: SparkSession, corpus_path: str) -> str:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save ``model`` at ``path``, which must not exist yet."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -69,8 +69,9 @@ def archive_merge_prior(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_merged_archive(spark: SparkSession, base: str, target: str) -> DataFrame:
-    """Write the merged archive to ``target`` and return it read back."""
-    archive_merge_prior(spark, base).write.mode("overwrite").parquet(target)
+    """Write the merged archive as a new table version at ``target`` (a folder
+    that must not exist yet) and return it read back."""
+    archive_merge_prior(spark, base).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

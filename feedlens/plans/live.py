@@ -18,7 +18,7 @@ from feedlens.sources.feed import file_records, table_folder_and_glob
 from feedlens.sources.tables import FEED
 from feedlens.streaming import jobs
 from feedlens.streaming.runner import run_until_caught_up
-from feedlens.streaming.sinks import epoch_append_writer
+from feedlens.streaming.sinks import epoch_append_writer, read_snapshot
 
 ARCHIVE_COLUMNS = ("src_partition", "src_offset", "user_id", "content", "posted_at",
                    "favourites", "reblogs", "hashtags")
@@ -41,7 +41,7 @@ def live_hourly_keyword_counts(spark: SparkSession, base: str) -> DataFrame:
     sink = f"{work}/window_counts"
     _run(spark, jobs.hourly_counts_stream(topic_stream(spark, base)), jobs.HOURLY_QUERY,
          jobs.window_counts_writer(sink), "complete", work)
-    return spark.read.parquet(sink)
+    return read_snapshot(spark, sink)
 
 
 def live_avg_post_length(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +50,7 @@ def live_avg_post_length(spark: SparkSession, base: str) -> DataFrame:
     sink = f"{work}/avg_post_length"
     _run(spark, jobs.avg_length_stream(topic_stream(spark, base)), jobs.AVG_LENGTH_QUERY,
          jobs.avg_length_writer(sink), "complete", work)
-    return spark.read.parquet(sink)
+    return read_snapshot(spark, sink)
 
 
 def live_snapshot_history(spark: SparkSession, base: str) -> DataFrame:

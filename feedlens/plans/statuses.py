@@ -145,8 +145,8 @@ def latest_status_state(spark: SparkSession, base: str) -> DataFrame:
 def upsert_status_table(spark: SparkSession, batch: DataFrame, table: str,
                         new_version: str) -> DataFrame:
     """Apply a batch of raw polls to the status table at ``table`` and write
-    the result to ``new_version`` (a new folder; the old one stays readable
-    until readers move over). The table keeps two parts: ``state`` (one row
+    the result to ``new_version`` (a folder that must not exist yet; the old
+    version stays readable until readers move over). The table keeps two parts: ``state`` (one row
     per status) and ``polls`` (distinct poll keys), so re-delivered polls are
     counted once. Returns the finished table."""
     state = status_state_of(one_row_per_poll(batch))
@@ -154,8 +154,8 @@ def upsert_status_table(spark: SparkSession, batch: DataFrame, table: str,
     if path_exists(spark, table):
         state = merge_status_state(spark.read.parquet(f"{table}/state"), state)
         polls = polls.unionByName(spark.read.parquet(f"{table}/polls")).distinct()
-    state.write.mode("overwrite").parquet(f"{new_version}/state")
-    polls.write.mode("overwrite").parquet(f"{new_version}/polls")
+    state.write.mode("errorifexists").parquet(f"{new_version}/state")
+    polls.write.mode("errorifexists").parquet(f"{new_version}/polls")
     return finish_state(spark.read.parquet(f"{new_version}/state"),
                         spark.read.parquet(f"{new_version}/polls"))
 

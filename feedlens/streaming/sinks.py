@@ -4,8 +4,9 @@ Structured Streaming re-runs an unfinished micro-batch after a failure or
 restart with the same epoch id and the same input offsets. A sink is
 exactly-once when writing an epoch twice leaves what writing it once left:
 
-* ``latest`` snapshot: the table is replaced by the newest complete result;
-  rewriting the same snapshot changes nothing.
+* ``latest`` snapshot: the table's ``snapshot=latest`` folder is replaced by
+  the newest complete result; rewriting the same snapshot changes nothing.
+  Only that folder, which the sink itself writes, is ever replaced.
 * epoch-partitioned append: every epoch writes its own ``epoch_id=N`` folder
   with dynamic partition overwrite, so a replay replaces exactly the rows of
   its first attempt, and earlier epochs are never touched.
@@ -32,19 +33,32 @@ def conform(df: DataFrame, schema: StructType | None) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+SNAPSHOT_FOLDER = "latest"
+
+
 def snapshot_writer(path: str, schema: StructType | None = None,
                     keep: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
-    """Replace the Parquet table at ``path`` with each complete snapshot.
+    """Keep each complete snapshot as the table at ``path``, replacing the
+    previous one (in the sink's own ``snapshot=latest`` folder, by dynamic
+    partition overwrite); read it with :func:`read_snapshot`.
 
     ``keep`` filters the snapshot before writing (for instance rows the sink
     table cannot hold); ``schema`` casts to the sink's columns.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = keep(batch) if keep else batch
-        conform(rows, schema).write.mode("overwrite").parquet(path)
+        rows = conform(keep(batch) if keep else batch, schema)
+        (rows.withColumn("snapshot", F.lit(SNAPSHOT_FOLDER))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot").parquet(path))
     return write
 
 
+def read_snapshot(spark, path: str) -> DataFrame:
+    """The newest snapshot a :func:`snapshot_writer` kept at ``path``."""
+    table = spark.read.parquet(path)
+    return table.where(F.col("snapshot") == SNAPSHOT_FOLDER).drop("snapshot")
+
+
 def epoch_append_writer(path: str, schema: StructType | None = None,
                         keep: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
     """Append each epoch's rows under ``epoch_id=N`` of the table at ``path``.

@@ -12,7 +12,7 @@ from feedlens.sources.feed import file_records
 from feedlens.streaming import jobs
 from feedlens.streaming.publish import folder_topic_writer, publish_to_folder, start_publisher
 from feedlens.streaming.runner import run_until_caught_up
-from feedlens.streaming.sinks import epoch_append_writer
+from feedlens.streaming.sinks import epoch_append_writer, read_snapshot
 
 
 def test_published_messages_read_back_from_the_topic(spark, sf001, scratch_dir):
@@ -52,9 +52,9 @@ def test_concurrent_live_aggregates(spark, sf001, scratch_dir):
         query.awaitTermination()
         assert query.exception() is None
     posts = feed.parsed_posts(spark, sf001)
-    counts = spark.read.parquet(f"{scratch_dir}/sinks/window_counts")
+    counts = read_snapshot(spark, f"{scratch_dir}/sinks/window_counts")
     assert counts.exceptAll(feed.hourly_keyword_counts_of(posts)).count() == 0
-    assert spark.read.parquet(f"{scratch_dir}/sinks/avg_post_length").count() == \
+    assert read_snapshot(spark, f"{scratch_dir}/sinks/avg_post_length").count() == \
         feed.avg_post_length_of(posts).count()
 
 

@@ -15,7 +15,7 @@ from feedlens.sources.feed import file_records
 from feedlens.sources.tables import feed_records
 from feedlens.streaming import jobs
 from feedlens.streaming.runner import run_until_caught_up
-from feedlens.streaming.sinks import epoch_append_writer, snapshot_writer
+from feedlens.streaming.sinks import epoch_append_writer, read_snapshot, snapshot_writer
 
 
 def _split_topic(spark, base, folder, parts):
@@ -65,8 +65,8 @@ def test_live_aggregates_over_batches_and_a_restart(spark, sf001, scratch_dir):
     run()
 
     posts = feed.parsed_posts(spark, sf001)
-    assert _same(spark.read.parquet(f"{sinks}/counts"), feed.hourly_keyword_counts_of(posts))
-    assert _same(spark.read.parquet(f"{sinks}/means"), feed.avg_post_length_of(posts))
+    assert _same(read_snapshot(spark, f"{sinks}/counts"), feed.hourly_keyword_counts_of(posts))
+    assert _same(read_snapshot(spark, f"{sinks}/means"), feed.avg_post_length_of(posts))
     archived = spark.read.parquet(f"{sinks}/archive")
     assert archived.select("epoch_id").distinct().count() == 3
     assert archived.groupBy("src_partition", "src_offset").count().where("count > 1").count() == 0
@@ -108,7 +108,7 @@ def test_replayed_epoch_leaves_sinks_unchanged(spark, scratch_dir):
     snap = snapshot_writer(f"{scratch_dir}/snap")
     snap(batch, 0)
     snap(batch, 0)
-    assert spark.read.parquet(f"{scratch_dir}/snap").count() == 5
+    assert read_snapshot(spark, f"{scratch_dir}/snap").count() == 5
     append = epoch_append_writer(f"{scratch_dir}/append")
     append(batch, 0)
     append(batch, 1)
@@ -127,7 +127,7 @@ def test_latest_and_history_snapshot_modes(spark, scratch_dir):
     for epoch, snap in enumerate((first, second)):
         latest(snap, epoch)
         history(snap, epoch)
-    latest_rows = spark.read.parquet(f"{scratch_dir}/latest")
+    latest_rows = read_snapshot(spark, f"{scratch_dir}/latest")
     assert latest_rows.count() == 5 and latest_rows.where("n = 2").count() == 5
     assert spark.read.parquet(f"{scratch_dir}/history").count() == 10
 
@@ -144,7 +144,7 @@ def test_null_user_group_is_kept_in_state_but_not_written(spark, scratch_dir):
     grouped = jobs.avg_length_stream(records)
     assert grouped.count() == 2
     jobs.avg_length_writer(f"{scratch_dir}/means")(grouped, 0)
-    written = spark.read.parquet(f"{scratch_dir}/means").collect()
+    written = read_snapshot(spark, f"{scratch_dir}/means").collect()
     assert [(r["user_id"], r["avg_post_length"]) for r in written] == [("7", 6.0)]
 
 
