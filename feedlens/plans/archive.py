@@ -185,3 +185,12 @@ def archive_export_by_day(spark: SparkSession, base: str,
     export_by_day(archived_posts(spark, base), folder)
     return read_export(spark, folder).select(
         *KEY, "epoch_id", *POST_COLUMNS, "day")
+
+
+# The reports of this module, by name.
+REPORTS = (
+    "archive_export_by_day",
+    "archive_merge_prior",
+    "archive_resume_after_stop",
+    "archive_duplicate_report",
+)

@@ -135,3 +135,11 @@ def consumer_lag_by_partition(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.col("latest_offset") - F.col("committed_offset"),
                    F.col("records")).alias("lag_records"),
         lag_seconds.alias("lag_seconds"))
+
+
+# The reports of this module, by name.
+REPORTS = (
+    "stream_commit_gaps",
+    "consumer_lag_by_partition",
+    "restart_plan",
+)

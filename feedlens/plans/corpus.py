@@ -269,3 +269,26 @@ def corpus_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
                  F.count(F.lit(1)).alias("distinct_rows"),
                  F.count_distinct(F.struct("text")).alias("distinct_texts"))
             .where(F.col("rows") >= 2))
+
+
+# The reports of this module, by name.
+REPORTS = (
+    "parse_corpus_dates",
+    "corpus_row_count",
+    "sentiment_distribution",
+    "daily_post_counts",
+    "top_hashtags",
+    "top_users",
+    "user_hour_heatmap",
+    "user_hour_pivot",
+    "daily_sentiment_trend",
+    "corpus_hashtag_sentiment",
+    "corpus_duplicate_report",
+    "stratified_sample",
+    "sampled_dashboard_reports",
+    "train_test_split",
+    "tokenize_corpus",
+    "corpus_term_counts",
+    "corpus_vocabulary",
+    "vocabulary_topk",
+)

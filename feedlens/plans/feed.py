@@ -358,3 +358,29 @@ def approx_top_hashtags(spark: SparkSession, base: str, k: int = 10,
     ranked = top_k(summary, k, [F.col("count").desc(), F.col("tag")])
     return ranked.select(F.col("rank").cast("int"), "tag",
                          F.col("count").alias("approx_posts"))
+
+
+# The reports of this module, by name.
+REPORTS = (
+    "parse_post_messages",
+    "keyword_filter_posts",
+    "hashtag_filter_posts",
+    "dedup_resent_posts",
+    "quarantine_bad_messages",
+    "message_validation_report",
+    "hourly_keyword_counts",
+    "hourly_counts_deduplicated",
+    "late_arrival_stats",
+    "keyword_share_hourly",
+    "daily_feed_activity",
+    "user_engagement_summary",
+    "top_posts_by_engagement",
+    "user_hour_heatmap_live",
+    "hashtag_hourly_trends",
+    "trending_hashtags_daily",
+    "hashtag_cooccurrence",
+    "hashtag_communities",
+    "approx_distinct_users_hourly",
+    "approx_post_length_quantiles",
+    "approx_top_hashtags",
+)

@@ -135,3 +135,14 @@ def sentiment_model_top_terms(spark: SparkSession, base: str, k: int = 20) -> Da
             .unionByName(negative.select(F.lit("negative").alias("direction"), "rank",
                                          "term", "weight"))
             .withColumn("rank", F.col("rank").cast("int")))
+
+
+# The reports of this module, by name.
+REPORTS = (
+    "sentiment_train_evaluate",
+    "sentiment_score_corpus",
+    "hourly_sentiment_share",
+    "sentiment_by_feed_hashtag",
+    "score_archived_posts",
+    "sentiment_model_top_terms",
+)

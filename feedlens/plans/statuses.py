@@ -182,3 +182,12 @@ def status_engagement_growth(spark: SparkSession, base: str) -> DataFrame:
         (F.col("_f1.favourites_count") - F.col("_f0.favourites_count")).alias("fav_gain"),
         (F.col("_r1.reblogs_count") - F.col("_r0.reblogs_count")).alias("reblog_gain"),
         minutes.alias("minutes_tracked"))
+
+
+# The reports of this module, by name.
+REPORTS = (
+    "publish_status_messages",
+    "publish_changed_statuses",
+    "latest_status_state",
+    "status_engagement_growth",
+)

@@ -38,6 +38,20 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
         "partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
 
 
+def kafka_records_batch(spark: SparkSession, bootstrap_servers: str, topic: str,
+                        starting_offsets: str = "earliest",
+                        ending_offsets: str = "latest") -> DataFrame:
+    """A bounded range of ``topic`` read as a batch table (backfills, replays
+    of a known offset range); offsets are JSON as the Kafka source takes them."""
+    return (spark.read.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("subscribe", topic)
+            .option("startingOffsets", starting_offsets)
+            .option("endingOffsets", ending_offsets)
+            .load()
+            .select("partition", "offset", F.col("timestamp").alias("broker_ts"), "value"))
+
+
 def file_records(spark: SparkSession, folder: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Records from Parquet files in ``folder``, read as a stream.
