@@ -236,6 +236,21 @@ FROM tagged a JOIN tagged b
 GROUP BY 1, 2
 """
 
+HASHTAG_COMMUNITIES = "WITH RECURSIVE" + POSTS.replace("WITH raw AS", " raw AS", 1) + _TAGS + """,
+pairs AS (
+  SELECT a.tag AS x, b.tag AS y
+  FROM tagged a JOIN tagged b
+    ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.tag < b.tag
+  GROUP BY 1, 2 HAVING count(*) >= 5),
+edges AS (SELECT x, y FROM pairs UNION SELECT y, x FROM pairs),
+reach(v, r) AS (
+  SELECT tag, tag FROM (SELECT DISTINCT tag FROM tagged)
+  UNION
+  SELECT reach.v, edges.y FROM reach JOIN edges ON reach.r = edges.x),
+labels AS (SELECT v AS tag, min(r) AS community FROM reach GROUP BY v)
+SELECT tag, community, count(*) OVER (PARTITION BY community) AS size FROM labels
+"""
+
 ARCHIVE_KEYWORD_POSTS = POSTS + """
 SELECT "partition" AS src_partition, "offset" AS src_offset, user_id, content,
        event_ts AS posted_at, favourites, reblogs, hashtags
@@ -264,5 +279,6 @@ SQL = {
     "hashtag_hourly_trends": HASHTAG_HOURLY_TRENDS,
     "trending_hashtags_daily": TRENDING_HASHTAGS_DAILY,
     "hashtag_cooccurrence": HASHTAG_COOCCURRENCE,
+    "hashtag_communities": HASHTAG_COMMUNITIES,
     "archive_keyword_posts": ARCHIVE_KEYWORD_POSTS,
 }
