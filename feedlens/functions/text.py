@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.pinning import computed_once
+
 # A hashtag in free text: '#' then one or more Unicode letters, digits or
 # underscores. Combining marks end a tag, so '#café' (precomposed) is whole.
 HASHTAG_PATTERN = r"#[\p{L}\p{N}_]+"
@@ -49,6 +51,32 @@ def tokens(column: str) -> Column:
     return F.expr(tokens_sql(column))
 
 
+def with_term_counts(df: DataFrame, words: Column, out: str = "term_counts") -> DataFrame:
+    """Add ``out``: each distinct token of ``words`` once with its count, as
+    ``array<struct<term, tf>>`` (null for null words).
+
+    The tokens are sorted inside the row and counted as runs of equal
+    neighbours, so no shuffle and no per-token copy of the row is needed.
+    The sorted tokens and the run starts are each computed in their own
+    pinned projection: a lambda re-evaluates any expression it refers to for
+    every element, so it must refer to computed columns only.
+    """
+    sorted_ = df.select("*", computed_once(F.array_sort(words)).alias("_sorted"))
+    n = F.size("_sorted")
+    starts = F.filter(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: (i <= n) & ((i == 1) | (F.try_element_at("_sorted", i)
+                                          != F.try_element_at("_sorted", i - 1))))
+    with_starts = sorted_.select("*", computed_once(starts).alias("_starts"))
+    runs = F.transform(
+        "_starts",
+        lambda p, j: F.struct(
+            F.try_element_at("_sorted", p).alias("term"),
+            (F.coalesce(F.try_element_at("_starts", j + 2), F.size("_sorted") + 1) - p)
+            .cast("long").alias("tf")))
+    return with_starts.select(*df.columns, F.when(F.col("_sorted").isNotNull(), runs).alias(out))
+
+
 def scored_text(html: Column) -> Column:
     """Post HTML as plain text: each ``<...>`` span becomes a space and the
     entities ``&amp; &lt; &gt; &quot; &#39;`` are decoded."""

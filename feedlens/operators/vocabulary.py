@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.config import shared_root
+from feedlens.functions.text import with_term_counts
 from feedlens.operators.topk import top_k
 
 
 def term_stats(words: DataFrame, words_col: str = "words") -> DataFrame:
     """``term, tf, df``: total occurrences and rows holding each term.
 
-    Two generators over each row (every token; each distinct token) feed one
-    grouping, so there is a single shuffle with partial aggregation; a very
-    common term is pre-summed in every task before it moves.
+    Each row contributes one (term, count) pair per distinct term, counted
+    inside the row; one grouping with partial aggregation sums them, so a
+    very common term is pre-summed in every task before it moves.
     """
-    tokens = words.where(F.col(words_col).isNotNull())
-    occurrences = tokens.select(F.explode(words_col).alias("term"),
-                                F.lit(1).alias("_tf"), F.lit(0).alias("_df"))
-    presence = tokens.select(F.explode(F.array_distinct(words_col)).alias("term"),
-                             F.lit(0).alias("_tf"), F.lit(1).alias("_df"))
-    return (occurrences.unionByName(presence).groupBy("term")
-            .agg(F.sum("_tf").cast("long").alias("tf"),
-                 F.sum("_df").cast("long").alias("df")))
+    present = words.where(F.col(words_col).isNotNull())
+    pairs = with_term_counts(present, F.col(words_col)).select(F.inline("term_counts"))
+    return (pairs.groupBy("term")
+            .agg(F.sum("tf").cast("long").alias("tf"),
+                 F.count(F.lit(1)).alias("df")))
 
 
 def term_totals(words: DataFrame, words_col: str = "words") -> DataFrame:

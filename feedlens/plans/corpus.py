@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.config import shared_root
-from feedlens.functions.text import hashtags_in_text, tokens
+from feedlens.functions.text import hashtags_in_text, tokens, with_term_counts
 from feedlens.functions.time import corpus_wall_time
 from feedlens.operators.sampling import exact_stratified_sample, hash_split
 from feedlens.operators.topk import top_k
@@ -231,14 +231,14 @@ def tokenize_corpus(spark: SparkSession, base: str) -> DataFrame:
 def corpus_term_counts(spark: SparkSession, base: str) -> DataFrame:
     """Term counts per distinct (ids, text): the sparse model features.
 
-    The distinct step hash-partitions by (ids, text); the per-term grouping
-    that follows is clustered on a superset of those keys, so it reuses that
-    partitioning instead of shuffling again.
+    After the distinct step each row's counts are computed inside the row
+    (sorted tokens, runs of equal neighbours), so the only shuffle is the
+    distinct one and no row is copied once per token.
     """
     texts = (corpus(spark, base).where(F.col("text").isNotNull())
              .select("ids", "text").distinct())
-    terms = texts.select("ids", "text", F.explode(tokens("text")).alias("term"))
-    return terms.groupBy("ids", "text", "term").agg(F.count(F.lit(1)).alias("tf"))
+    counted = with_term_counts(texts, tokens("text"))
+    return counted.select("ids", "text", F.inline("term_counts"))
 
 
 def corpus_vocabulary(spark: SparkSession, base: str) -> DataFrame:

@@ -82,3 +82,12 @@ def test_corpus_csv_reader_sets_aside_bad_lines_whatever_is_read(spark, scratch_
     assert sorted(r[0] for r in load.rows.select("ids").collect()) == [3, 4]
     assert load.rows.count() == 2
     assert load.malformed.count() == 2
+
+
+def test_term_counts_in_row(spark):
+    from feedlens.functions.text import with_term_counts
+    rows = [(["b", "a", "b", "", "a", "b"],), ([],), (None,), (["x"],)]
+    df = spark.createDataFrame(rows, "w array<string>")
+    got = [r["term_counts"] for r in with_term_counts(df, F.col("w")).collect()]
+    as_pairs = [None if g is None else [(x["term"], x["tf"]) for x in g] for g in got]
+    assert as_pairs == [[("", 1), ("a", 2), ("b", 3)], [], None, [("x", 1)]]
