@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.config import shared_root
+
 # Ship the task functions by value, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,7 +57,10 @@ def heavy_hitters(df: DataFrame, column: str, k: int) -> DataFrame:
     """
     schema = f"`{column}` string, count long"
     per_task = df.select(column).mapInPandas(_task_summary(column, k), schema)
-    merged = per_task.groupBy(column).agg(F.sum("count").alias("count"))
+    # At most k rows per task: written once, so the summaries are not
+    # rebuilt for the cut below and again for the result.
+    shared_root(df.sparkSession)
+    merged = per_task.groupBy(column).agg(F.sum("count").alias("count")).checkpoint()
     cut = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("count").alias("c")).first()
     threshold = cut["c"] if cut["n"] > k else 0
