@@ -50,13 +50,7 @@ def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
              .orderBy("term_index").collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(
         vocab or [""], inputCol="words", outputCol="features")
-    features = vectorizer.transform(words).select("features", label_col)
-    # The optimizer passes over the features up to MAX_ITER times: spread
-    # them over at least as many tasks as there are cores.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() < cores:
-        features = features.repartition(cores)
-    features = features.cache()
+    features = size_for_iterations(vectorizer.transform(words).select("features", label_col))
     try:
         lr = LogisticRegression(featuresCol="features", labelCol=label_col,
                                 maxIter=MAX_ITER, regParam=0.0, elasticNetParam=0.0,
@@ -67,6 +61,32 @@ def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
     return PipelineModel(stages=[tok, vectorizer, classifier])
 
 
+# Training rows per task of the optimizer's passes: enough work per task that
+# the per-iteration scheduling cost stays small, yet a large corpus keeps one
+# task per core or more.
+ROWS_PER_TASK = 100_000
+
+
+def size_for_iterations(features: DataFrame) -> DataFrame:
+    """Cache the training features in about one partition per
+    ``ROWS_PER_TASK`` rows (never more than they arrive in).
+
+    The optimizer runs one or two jobs per iteration, up to MAX_ITER times;
+    with little data per task those jobs cost mostly scheduling. Partitions
+    are merged without a shuffle.
+    """
+    cached = features.cache()
+    rows = cached.count()
+    current = cached.rdd.getNumPartitions()
+    wanted = max(1, min(current, -(-rows // ROWS_PER_TASK)))
+    if wanted == current:
+        return cached
+    merged = cached.coalesce(wanted).cache()
+    merged.count()
+    cached.unpersist()
+    return merged
+
+
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
     """``df`` plus an integer ``prediction`` (1 positive, 0 negative)."""
     if text_col != "text":

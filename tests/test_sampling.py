@@ -71,3 +71,15 @@ def test_split_labels(spark):
     labelled = hash_split(rows.withColumn("label", (F.col("target") / 4).cast("int")),
                           0.2, 42, ["i"])
     assert {r["target"]: r["label"] for r in labelled.collect()} == {0: 0, 2: 0, 4: 1}
+
+
+def test_top_terms_cut_with_ties(spark):
+    from feedlens.operators.vocabulary import top_terms
+    # Made-up term totals: a tie group straddles the cut-off.
+    totals = spark.createDataFrame(
+        [("a", 5), ("b", 3), ("c", 3), ("d", 3), ("e", 1), ("f", 1)], "term string, tf long")
+    got = [(r["term_index"], r["term"], r["tf"]) for r in
+           top_terms(totals, 3).orderBy("term_index").collect()]
+    assert got == [(0, "a", 5), (1, "b", 3), (2, "c", 3)]
+    everything = top_terms(totals, 10).orderBy("term_index").collect()
+    assert [r["term"] for r in everything] == ["a", "b", "c", "d", "e", "f"]
