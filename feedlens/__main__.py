@@ -5,6 +5,7 @@
     python -m feedlens stream live --kafka HOST:PORT --topic T --sink-root DIR \\
         --checkpoint-root DIR [--trigger "10 seconds"] [--history]
     python -m feedlens stream archive|closed|quarantine ... (same options)
+    python -m feedlens stream scoring --model DIR ... (same options)
     python -m feedlens load-corpus CSV --out DIR
 
 
@@ -50,6 +51,12 @@ def _stream(args) -> None:
         jobs.start_keyword_archive(records, f"{root}/archive", cp, **common)
     elif args.job == "closed":
         jobs.start_closed_counts(records, f"{root}/closed_counts", cp, **common)
+    elif args.job == "scoring":
+        from feedlens.operators.sentiment import load_model
+        if not args.model:
+            raise SystemExit("stream scoring needs --model (a saved sentiment model)")
+        jobs.start_live_scoring(records, load_model(args.model), f"{root}/scores", cp,
+                                **common)
     elif args.job == "quarantine":
         jobs.start_validation_router(records, f"{root}/quarantine", f"{root}/posts", cp,
                                      **common)
@@ -79,7 +86,8 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     rep.add_argument("--rows", type=int, default=20)
     st = sub.add_parser("stream")
-    st.add_argument("job", choices=["live", "archive", "closed", "quarantine"])
+    st.add_argument("job", choices=["live", "archive", "closed", "quarantine", "scoring"])
+    st.add_argument("--model")
     st.add_argument("--kafka")
     st.add_argument("--topic")
     st.add_argument("--folder")

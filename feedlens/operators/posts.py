@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import posts as P
 from feedlens.functions.pinning import computed_once
-from feedlens.functions.text import normalised_tags
 
 DEFAULT_KEYWORD = "AI"
 DEFAULT_TAG = "DataScience"
@@ -60,10 +59,6 @@ def tagged_posts(posts: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
     return posts.where(has_tag(F.col("hashtags"), tag))
 
 
-def with_tags(posts: DataFrame) -> DataFrame:
-    """Add ``tags``: the record's lower-cased tag names, each once."""
-    return posts.withColumn("tags", normalised_tags(F.col("hashtags")))
-
 
 def identified_posts(posts: DataFrame) -> DataFrame:
     """Posts that can be identified: user, parsed time and content all set."""

@@ -36,14 +36,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int,
     w = Window.partitionBy(*group).orderBy(*order)
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count is an extra job over ``df``; use this where ``df`` is an
-    aggregate that is usually small but has no proven bound. Beyond the bound
-    the join is left to the planner (a shuffle join).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -111,15 +111,3 @@ def jdbc_epoch_append_writer(url: str, table: str, properties: dict[str, str],
                 raise
         rows.write.mode("append").jdbc(url, table, properties=properties)
     return write
-
-
-def fan_out(*writers: BatchWriter) -> BatchWriter:
-    """Run several writers on one micro-batch, computing it once."""
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            for writer in writers:
-                writer(batch, epoch_id)
-        finally:
-            batch.unpersist()
-    return write

@@ -21,3 +21,19 @@ def test_load_corpus(spark, scratch_dir):
     main(["load-corpus", f"{scratch_dir}/csv", "--out", f"{scratch_dir}/loaded"])
     assert spark.read.parquet(f"{scratch_dir}/loaded/rows").count() == 1
     assert spark.read.parquet(f"{scratch_dir}/loaded/malformed").count() == 1
+
+
+def test_stream_scoring_job(spark, sf001, scratch_dir):
+    from feedlens.operators import posts as ops
+    from feedlens.operators import sentiment as model_ops
+    from feedlens.plans import sentiment
+    from feedlens.sources.tables import feed_records
+    model_ops.save_model(sentiment.trained_model(spark, sf001), f"{scratch_dir}/model")
+    feed_records(spark, sf001).write.parquet(f"{scratch_dir}/topic")
+    main(["stream", "scoring", "--folder", f"{scratch_dir}/topic", "--model",
+          f"{scratch_dir}/model", "--sink-root", f"{scratch_dir}/sinks",
+          "--checkpoint-root", f"{scratch_dir}/cp", "--available-now"])
+    scores = spark.read.parquet(f"{scratch_dir}/sinks/scores")
+    keyword = ops.keyword_posts(ops.parse_records(feed_records(spark, sf001)))
+    assert scores.count() == keyword.count()
+    assert {r[0] for r in scores.select("prediction").distinct().collect()} <= {0, 1}

@@ -104,3 +104,10 @@ def test_previous_row_across_buckets(spark):
            with_previous(df, ["k"], "t", F.floor(F.col("t") / 5), ["v"]).collect()}
     assert got == {("a", 1): None, ("a", 2): "v1", ("a", 5): "v2", ("a", 6): "v5",
                    ("a", 7): "v6", ("a", 30): "v7", ("a", 31): "v30", ("b", 4): None}
+
+
+def test_merged_archive_versions_are_equal(spark, sf001, scratch_dir):
+    first = archive.write_merged_archive(spark, sf001, f"{scratch_dir}/v1")
+    second = archive.write_merged_archive(spark, sf001, f"{scratch_dir}/v2")
+    assert _same(first, second)
+    assert first.count() == first.select("src_partition", "src_offset").distinct().count()
