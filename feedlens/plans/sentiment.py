@@ -25,7 +25,10 @@ _MODELS: dict[str, PipelineModel] = {}
 
 
 def labelled_split(spark: SparkSession, base: str) -> DataFrame:
-    return train_test_split_of(corpus_with_row_id(spark, base))
+    """The seeded 80/20 split of labelled rows; the model's label is 1 for a
+    positive target (4) and 0 for any other."""
+    return (train_test_split_of(corpus_with_row_id(spark, base))
+            .withColumn("label", (F.col("target") == 4).cast("int")))
 
 
 def trained_model(spark: SparkSession, base: str,
