@@ -45,7 +45,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(left: DataFrame, right: DataFrame) -> bool:
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    """Equality of two checkpointed edge sets (each without repeats): equal
+    sizes and one side contained in the other."""
+    return left.count() == right.count() and left.exceptAll(right).isEmpty()
 
 
 def connected_components(spark: SparkSession, vertices: DataFrame,
