@@ -160,6 +160,50 @@ def upsert_status_table(spark: SparkSession, batch: DataFrame, table: str,
                         spark.read.parquet(f"{new_version}/polls"))
 
 
+def status_table_writer(root: str):
+    """A ``foreachBatch`` writer that upserts each micro-batch of raw polls
+    into the versioned status table at ``root``.
+
+    Epoch N writes ``state/version=N`` and ``polls/version=N`` from version
+    N-1 and the batch, each by dynamic partition overwrite: a replayed epoch
+    rewrites its own version only, and earlier versions stay readable (and
+    can be expired by the table's retention).
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        state = status_state_of(one_row_per_poll(batch))
+        polls = poll_keys(batch)
+        previous = latest_version(spark, root, before=epoch_id)
+        if previous is not None:
+            stored = spark.read.parquet(f"{root}/state").where(F.col("version") == previous)
+            state = merge_status_state(stored.drop("version"), state)
+            seen = spark.read.parquet(f"{root}/polls").where(F.col("version") == previous)
+            polls = polls.unionByName(seen.drop("version")).distinct()
+        for name, rows in (("state", state), ("polls", polls)):
+            (rows.withColumn("version", F.lit(epoch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("version").parquet(f"{root}/{name}"))
+    return write
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest version of the status table at ``root`` (below ``before``)."""
+    if not path_exists(spark, f"{root}/polls"):
+        return None
+    versions = spark.read.parquet(f"{root}/polls").select("version").distinct()
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    return versions.agg(F.max("version")).first()[0]
+
+
+def read_status_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current status table: its newest version, with ``polls`` counted."""
+    version = latest_version(spark, root)
+    state = spark.read.parquet(f"{root}/state").where(F.col("version") == version)
+    polls = spark.read.parquet(f"{root}/polls").where(F.col("version") == version)
+    return finish_state(state.drop("version"), polls.drop("version"))
+
+
 def status_engagement_growth(spark: SparkSession, base: str) -> DataFrame:
     """Favourite and reblog growth of statuses seen at two or more polls.
 

@@ -111,3 +111,23 @@ def test_merged_archive_versions_are_equal(spark, sf001, scratch_dir):
     second = archive.write_merged_archive(spark, sf001, f"{scratch_dir}/v2")
     assert _same(first, second)
     assert first.count() == first.select("src_partition", "src_offset").distinct().count()
+
+
+def test_streaming_status_upserts(spark, sf001, scratch_dir):
+    from feedlens.streaming.runner import run_until_caught_up
+    polls = timeline_statuses(spark, sf001)
+    cut = polls.agg(F.expr("percentile_approx(unix_micros(polled_at), 0.5)")).first()[0]
+    source = f"{scratch_dir}/polls"
+    polls.where(F.unix_micros("polled_at") <= cut).write.parquet(f"{source}/a")
+    polls.where(F.unix_micros("polled_at") > cut).write.parquet(f"{source}/b")
+    polls.where(F.unix_micros("polled_at") > cut).write.parquet(f"{source}/c")  # resent polls
+    stream = (spark.readStream.schema(polls.schema).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(source))
+    root = f"{scratch_dir}/table"
+    writer = statuses.status_table_writer(root)
+    run_until_caught_up(stream, "status_upserts", f"{scratch_dir}/cp", writer, "append")
+    table = statuses.read_status_table(spark, root)
+    assert _same(table, statuses.latest_status_state(spark, sf001))
+    # replay the last epoch with the same input: the table is unchanged
+    writer(spark.read.parquet(f"{source}/c"), statuses.latest_version(spark, root))
+    assert _same(statuses.read_status_table(spark, root), table)
