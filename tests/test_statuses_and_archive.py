@@ -129,5 +129,6 @@ def test_streaming_status_upserts(spark, sf001, scratch_dir):
     table = statuses.read_status_table(spark, root)
     assert _same(table, statuses.latest_status_state(spark, sf001))
     # replay the last epoch with the same input: the table is unchanged
+    before = sorted(map(tuple, table.collect()))
     writer(spark.read.parquet(f"{source}/c"), statuses.latest_version(spark, root))
-    assert _same(statuses.read_status_table(spark, root), table)
+    assert sorted(map(tuple, statuses.read_status_table(spark, root).collect())) == before
