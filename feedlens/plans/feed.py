@@ -21,7 +21,6 @@ from feedlens.operators.topk import top_k, top_k_per_group
 from feedlens.sources.tables import feed_records
 
 
-
 def _plus_hour(c):
     return c + F.expr("INTERVAL 1 HOUR")
 
@@ -269,16 +268,19 @@ def trending_hashtags_daily(spark: SparkSession, base: str, k: int = 5) -> DataF
 def tag_pairs(tags: DataFrame) -> DataFrame:
     """Unordered pairs (tag_a < tag_b) of distinct tags carried by one record.
 
-    ``tags`` holds one row per record with a ``tags`` array of distinct names;
-    pairs are generated inside the record by a higher-order expression.
+    ``tags`` holds one row per record with a ``tags`` array of distinct names.
+    The names are sorted once per record in their own pinned projection (a
+    lambda re-evaluates any expression it refers to for every element); the
+    pairs are then generated inside the record.
     """
-    sorted_tags = F.array_sort(F.col("tags"))
+    ordered = tags.select(computed_once(F.array_sort("tags")).alias("_sorted"))
+    n = F.size("_sorted")
     pairs = F.flatten(F.transform(
-        sorted_tags,
+        "_sorted",
         lambda a, i: F.transform(
-            F.slice(sorted_tags, i + 2, F.greatest(F.size(sorted_tags) - i - 1, F.lit(0))),
+            F.slice("_sorted", i + 2, F.greatest(n - i - 1, F.lit(0))),
             lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    return tags.select(F.inline(pairs))
+    return ordered.select(F.inline(pairs))
 
 
 def hashtag_cooccurrence_of(posts: DataFrame) -> DataFrame:
