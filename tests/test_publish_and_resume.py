@@ -89,3 +89,12 @@ def test_resumed_rows_and_epochs(spark, sf001, scratch_dir):
     archive.append_resumed(rows, folder)  # a second resume after a crash
     stored = spark.read.parquet(folder)
     assert stored.count() == rows.count()
+
+
+def test_changed_states_are_published(spark, sf001, scratch_dir):
+    changed = statuses.publish_changed_statuses(spark, sf001)
+    publish_to_folder(changed, f"{scratch_dir}/topic")
+    records = spark.read.parquet(f"{scratch_dir}/topic")
+    posts = parse_records(records.select("partition", "offset", "broker_ts", "value"))
+    assert posts.count() == changed.count()
+    assert posts.where(F.col("content").isNull() | F.col("event_ts").isNull()).count() == 0
