@@ -8,7 +8,7 @@ one current row per status, and measure engagement growth.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.config import path_exists
@@ -204,6 +204,29 @@ def read_status_table(spark: SparkSession, root: str) -> DataFrame:
     return finish_state(state.drop("version"), polls.drop("version"))
 
 
+def status_edit_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every content version of the statuses edited while they were polled.
+
+    One row per (status, distinct content) of statuses seen with two or more
+    contents: ``version`` numbers the contents by the poll that first showed
+    them, with the first and last poll showing it and the edit time it carried.
+    A status has few versions, so numbering them per status stays small.
+    """
+    polls = one_row_per_poll(timeline_statuses(spark, base))
+    versions = (polls.groupBy("status_id", "content")
+                .agg(F.min("polled_at").alias("first_polled_at"),
+                     F.max("polled_at").alias("last_polled_at"),
+                     F.max("edited_at").alias("edited_at")))
+    per_status = Window.partitionBy("status_id")
+    ordered = per_status.orderBy("first_polled_at", "content")
+    return (versions
+            .withColumn("versions", F.count(F.lit(1)).over(per_status))
+            .where(F.col("versions") >= 2)
+            .withColumn("version", F.row_number().over(ordered))
+            .select("status_id", F.col("version").cast("int"), "content",
+                    "first_polled_at", "last_polled_at", "edited_at"))
+
+
 def status_engagement_growth(spark: SparkSession, base: str) -> DataFrame:
     """Favourite and reblog growth of statuses seen at two or more polls.
 
@@ -234,4 +257,5 @@ REPORTS = (
     "publish_changed_statuses",
     "latest_status_state",
     "status_engagement_growth",
+    "status_edit_history",
 )

@@ -77,8 +77,25 @@ SELECT s.status_id, first_polled_at AT TIME ZONE 'UTC' AS first_polled_at,
 FROM s WHERE polls >= 2
 """
 
+STATUS_EDIT_HISTORY = _POLLS + """,
+versions AS (
+  SELECT status_id, content, min(polled_at) AS first_polled_at,
+         max(polled_at) AS last_polled_at, max(edited_at) AS edited_at
+  FROM flat GROUP BY status_id, content),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY status_id) AS versions FROM versions)
+SELECT status_id,
+       CAST(row_number() OVER (PARTITION BY status_id ORDER BY first_polled_at, content)
+            AS INTEGER) AS version,
+       content, first_polled_at AT TIME ZONE 'UTC' AS first_polled_at,
+       last_polled_at AT TIME ZONE 'UTC' AS last_polled_at,
+       edited_at AT TIME ZONE 'UTC' AS edited_at
+FROM counted WHERE versions >= 2
+"""
+
 SQL = {
     "publish_changed_statuses": PUBLISH_CHANGED_STATUSES,
     "latest_status_state": LATEST_STATUS_STATE,
     "status_engagement_growth": STATUS_ENGAGEMENT_GROWTH,
+    "status_edit_history": STATUS_EDIT_HISTORY,
 }
