@@ -19,16 +19,20 @@ RECORD_COLUMNS = ("partition", "offset", "broker_ts", "value")
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
                   starting_offsets: str = "earliest",
                   max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None,
                   options: dict[str, str] | None = None) -> DataFrame:
     """Records of ``topic`` read with the Kafka source (connector jar needed).
 
-    ``minPartitions`` may be raised through ``options`` to split a topic
-    partition over several tasks when the topic has few partitions.
+    ``min_partitions`` (default: the cluster's default parallelism) splits
+    the offset range of a topic partition over several tasks, so a topic
+    with few partitions still decodes on every core, without a shuffle.
     """
+    parallel = min_partitions or spark.sparkContext.defaultParallelism
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
+              .option("minPartitions", str(parallel))
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
