@@ -46,21 +46,22 @@ def _stream(args) -> None:
     common = dict(available_now=args.available_now, processing_time=args.trigger)
     root, cp = args.sink_root.rstrip("/"), args.checkpoint_root
     if args.job == "live":
-        jobs.start_live_aggregates(records, root, cp, history=args.history, **common)
+        started = jobs.start_live_aggregates(records, root, cp, history=args.history,
+                                             **common)
     elif args.job == "archive":
-        jobs.start_keyword_archive(records, f"{root}/archive", cp, **common)
+        started = [jobs.start_keyword_archive(records, f"{root}/archive", cp, **common)]
     elif args.job == "closed":
-        jobs.start_closed_counts(records, f"{root}/closed_counts", cp, **common)
+        started = [jobs.start_closed_counts(records, f"{root}/closed_counts", cp, **common)]
     elif args.job == "scoring":
         from feedlens.operators.sentiment import load_model
         if not args.model:
             raise SystemExit("stream scoring needs --model (a saved sentiment model)")
-        jobs.start_live_scoring(records, load_model(args.model), f"{root}/scores", cp,
-                                **common)
-    elif args.job == "quarantine":
-        jobs.start_validation_router(records, f"{root}/quarantine", f"{root}/posts", cp,
-                                     **common)
-    await_queries(spark)
+        started = [jobs.start_live_scoring(records, load_model(args.model),
+                                           f"{root}/scores", cp, **common)]
+    else:
+        started = [jobs.start_validation_router(records, f"{root}/quarantine",
+                                                f"{root}/posts", cp, **common)]
+    await_queries(spark, started)
 
 
 def _load_corpus(args) -> None:

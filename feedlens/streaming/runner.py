@@ -57,13 +57,21 @@ def run_until_caught_up(stream: DataFrame, name: str, checkpoint_root: str,
         raise RuntimeError(f"streaming query {name} failed: {error}")
 
 
-def await_queries(spark: SparkSession) -> None:
-    """Block until any query of the session stops; re-raise its failure.
+def await_queries(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+    """Block until every query in ``queries`` has stopped; re-raise the first
+    failure as soon as it happens.
 
-    Keeping every handle in ``spark.streams`` and waiting on all of them means
-    a failed sink query cannot go unnoticed behind a healthy one.
+    Waiting on any termination (instead of on one query after another) means
+    a failed query is noticed while a healthy one keeps running.
     """
-    spark.streams.awaitAnyTermination()
-    for query in spark.streams.active:
-        if query.exception() is not None:
-            raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
+    pending = list(queries)
+    while pending:
+        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
+        still = []
+        for query in pending:
+            if query.isActive:
+                still.append(query)
+            elif query.exception() is not None:
+                raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
+        pending = still

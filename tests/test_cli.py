@@ -37,3 +37,17 @@ def test_stream_scoring_job(spark, sf001, scratch_dir):
     keyword = ops.keyword_posts(ops.parse_records(feed_records(spark, sf001)))
     assert scores.count() == keyword.count()
     assert {r[0] for r in scores.select("prediction").distinct().collect()} <= {0, 1}
+
+
+def test_stream_live_job_waits_for_both_queries(spark, sf001, scratch_dir):
+    from feedlens.plans import feed
+    from feedlens.sources.tables import feed_records
+    from feedlens.streaming.sinks import read_snapshot
+    feed_records(spark, sf001).write.parquet(f"{scratch_dir}/topic")
+    main(["stream", "live", "--folder", f"{scratch_dir}/topic", "--sink-root",
+          f"{scratch_dir}/sinks", "--checkpoint-root", f"{scratch_dir}/cp", "--available-now"])
+    posts = feed.parsed_posts(spark, sf001)
+    counts = read_snapshot(spark, f"{scratch_dir}/sinks/window_counts")
+    means = read_snapshot(spark, f"{scratch_dir}/sinks/avg_post_length")
+    assert counts.exceptAll(feed.hourly_keyword_counts_of(posts)).count() == 0
+    assert means.count() == feed.avg_post_length_of(posts).count()
