@@ -171,3 +171,24 @@ def test_registered_stream_replays_equal_batch(spark, sf001, name):
         "archive_keyword_posts": lambda: topic_keyword_rows(feed_records(spark, sf001)),
     }[name]()
     assert _same(getattr(live, name)(spark, sf001), batch)
+
+
+def test_history_snapshots_grow_with_each_batch(spark, sf001, scratch_dir):
+    source = f"{scratch_dir}/source"
+    os.makedirs(source)
+    stages = list(_split_topic(spark, sf001, f"{scratch_dir}/stages", 3))
+    for stage in stages:
+        _move_in(stage, source)
+    sink = f"{scratch_dir}/history"
+    records = file_records(spark, source, max_files_per_trigger=1)
+    run_until_caught_up(jobs.hourly_counts_stream(records), "hourly_history",
+                        f"{scratch_dir}/cp", jobs.window_counts_writer(sink, history=True),
+                        "complete")
+    history = spark.read.parquet(sink)
+    epochs = sorted(r[0] for r in history.select("epoch_id").distinct().collect())
+    assert len(epochs) == 3
+    for i, epoch in enumerate(epochs):
+        seen = spark.read.parquet(*stages[:i + 1])
+        want = feed.hourly_keyword_counts_of(parse_records(seen))
+        got = history.where(F.col("epoch_id") == epoch).drop("epoch_id")
+        assert _same(got, want), epoch
