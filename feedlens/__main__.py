@@ -2,6 +2,7 @@
 
     python -m feedlens list
     python -m feedlens report NAME --base DIR [--out PATH] [--format parquet|csv|json]
+        [--param keyword=AI] [--param k=20]
     python -m feedlens stream live --kafka HOST:PORT --topic T --sink-root DIR \\
         --checkpoint-root DIR [--trigger "10 seconds"] [--history]
     python -m feedlens stream archive|closed|quarantine ... (same options)
@@ -25,7 +26,11 @@ from feedlens.plans.catalog import reports
 
 def _report(args) -> None:
     spark = build_session(f"feedlens-{args.name}", args.master)
-    df = reports()[args.name](spark, args.base)
+    params = {}
+    for item in args.param or []:
+        key, _, value = item.partition("=")
+        params[key] = int(value) if value.lstrip("-").isdigit() else value
+    df = reports()[args.name](spark, args.base, **params)
     if args.out:
         df.write.mode("errorifexists").format(args.format).save(args.out)
     else:
@@ -86,6 +91,8 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--out")
     rep.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     rep.add_argument("--rows", type=int, default=20)
+    rep.add_argument("--param", action="append",
+                     help="report parameter as key=value, e.g. keyword=AI, k=20")
     st = sub.add_parser("stream")
     st.add_argument("job", choices=["live", "archive", "closed", "quarantine", "scoring"])
     st.add_argument("--model")

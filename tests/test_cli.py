@@ -51,3 +51,9 @@ def test_stream_live_job_waits_for_both_queries(spark, sf001, scratch_dir):
     means = read_snapshot(spark, f"{scratch_dir}/sinks/avg_post_length")
     assert counts.exceptAll(feed.hourly_keyword_counts_of(posts)).count() == 0
     assert means.count() == feed.avg_post_length_of(posts).count()
+
+
+def test_report_parameters(spark, sf0001, scratch_dir):
+    out = f"{scratch_dir}/top3"
+    main(["report", "top_hashtags", "--base", sf0001, "--out", out, "--param", "k=3"])
+    assert spark.read.parquet(out).count() == 3
