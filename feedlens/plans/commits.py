@@ -16,6 +16,8 @@ from feedlens.sources.tables import commit_log, feed_records
 
 ENTRY = ("query_name", "src_partition", "epoch_id", "start_offset", "end_offset",
          "status")
+# Largest lookup table of committed positions that is broadcast.
+MAX_LOOKUPS = 1_000_000
 # Epochs per window group when chaining a partition's log.
 EPOCH_BLOCK = 1024
 # Distinct query names of a log are few; beyond this the pairing is a join.
@@ -120,9 +122,14 @@ def consumer_lag_by_partition(spark: SparkSession, base: str) -> DataFrame:
                  .groupBy("query_name", F.col("src_partition").alias("partition"))
                  .agg(F.max("end_offset").alias("committed_offset")))
     lagging = pairs.join(committed, ["query_name", "partition"], "left")
-    last_done = (committed.select("partition", (F.col("committed_offset") - 1).alias("offset"))
-                 .distinct()
-                 .join(records, ["partition", "offset"])
+    wanted = (committed.select("partition", (F.col("committed_offset") - 1).alias("offset"))
+              .distinct())
+    # One row per (query, partition) of the log: checked, then broadcast, so
+    # the topic is probed without being shuffled; beyond the bound the
+    # planner's shuffled join takes over.
+    if wanted.limit(MAX_LOOKUPS + 1).count() <= MAX_LOOKUPS:
+        wanted = F.broadcast(wanted)
+    last_done = (records.join(wanted, ["partition", "offset"])
                  .select("partition", F.col("offset").alias("_last"),
                          F.col("broker_ts").alias("_last_ts")))
     joined = lagging.join(
