@@ -47,7 +47,13 @@ def trained_model(spark: SparkSession, base: str,
     else:
         train = labelled_split(spark, base).where(F.col("split") == "train")
         model = model_ops.fit_sentiment_model(train)
-        model_ops.save_model(model, path)
+        try:
+            model_ops.save_model(model, path)
+        except Exception:
+            # another job saved the same model first: use the stored one
+            if not path_exists(spark, path):
+                raise
+            model = model_ops.load_model(path)
     _MODELS[path] = model
     return model
 
