@@ -7,7 +7,7 @@ parsed posts instead, so the same logic runs on a stream or on a subset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import posts as P
@@ -147,6 +147,33 @@ def keyword_share_hourly(spark: SparkSession, base: str,
                         F.col("keyword_records") / F.col("records")))
 
 
+def keyword_share_alerts(spark: SparkSession, base: str,
+                         keyword: str = ops.DEFAULT_KEYWORD, trailing_hours: int = 24,
+                         threshold: float = 3.0) -> DataFrame:
+    """Hours whose keyword share stands out from the hours before them.
+
+    Per UTC hour with records: the keyword share, the mean and standard
+    deviation of the shares of the hours with records in the preceding
+    ``trailing_hours`` hours, the z-score, and ``alert`` when the z-score
+    exceeds ``threshold`` (null statistics while fewer than two earlier hours
+    exist). The window runs over the hourly table, whose size grows with the
+    time span covered, not with the number of posts.
+    """
+    hourly = keyword_share_hourly(spark, base, keyword).withColumn(
+        "_hour", (F.unix_micros("window_start") / F.lit(3_600_000_000)).cast("long"))
+    before = (Window.orderBy("_hour")
+              .rangeBetween(-trailing_hours, -1))
+    stats = (hourly
+             .withColumn("trailing_mean", F.avg("keyword_share").over(before))
+             .withColumn("trailing_std", F.stddev_samp("keyword_share").over(before)))
+    z = (F.col("keyword_share") - F.col("trailing_mean")) / F.col("trailing_std")
+    return stats.select(
+        "window_start", "records", "keyword_share", "trailing_mean", "trailing_std",
+        F.when(F.col("trailing_std") > 0, z).alias("z_score"),
+        F.coalesce(F.when(F.col("trailing_std") > 0, z > threshold), F.lit(False))
+        .alias("alert"))
+
+
 def daily_feed_activity(spark: SparkSession, base: str,
                         keyword: str = ops.DEFAULT_KEYWORD) -> DataFrame:
     """Per UTC day: records, keyword records and distinct active users."""
@@ -374,6 +401,7 @@ REPORTS = (
     "hourly_counts_deduplicated",
     "late_arrival_stats",
     "keyword_share_hourly",
+    "keyword_share_alerts",
     "daily_feed_activity",
     "user_engagement_summary",
     "top_posts_by_engagement",

@@ -121,6 +121,28 @@ FROM posts WHERE event_ts IS NOT NULL
 GROUP BY 1
 """
 
+KEYWORD_SHARE_ALERTS = POSTS + """,
+hourly AS (
+  SELECT date_trunc('hour', event_ts) AS window_start, count(*) AS records,
+         (count(*) FILTER (WHERE is_kw)) / count(*) AS keyword_share,
+         epoch(date_trunc('hour', event_ts)) // 3600 AS h
+  FROM posts WHERE event_ts IS NOT NULL GROUP BY 1),
+stats AS (
+  SELECT *,
+    avg(keyword_share) OVER (ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)
+      AS trailing_mean,
+    stddev_samp(keyword_share) OVER (ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING)
+      AS trailing_std
+  FROM hourly)
+SELECT window_start, records, keyword_share, trailing_mean, trailing_std,
+       CASE WHEN trailing_std > 0 THEN (keyword_share - trailing_mean) / trailing_std END
+         AS z_score,
+       coalesce(CASE WHEN trailing_std > 0
+                     THEN (keyword_share - trailing_mean) / trailing_std > 3.0 END, false)
+         AS alert
+FROM stats
+"""
+
 DAILY_FEED_ACTIVITY = POSTS + """
 SELECT CAST(event_ts AS DATE) AS day, count(*) AS records,
        count(*) FILTER (WHERE is_kw) AS keyword_records,
@@ -270,6 +292,7 @@ SQL = {
     "hourly_counts_deduplicated": HOURLY_COUNTS_DEDUPLICATED,
     "late_arrival_stats": LATE_ARRIVAL_STATS,
     "keyword_share_hourly": KEYWORD_SHARE_HOURLY,
+    "keyword_share_alerts": KEYWORD_SHARE_ALERTS,
     "daily_feed_activity": DAILY_FEED_ACTIVITY,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
     "message_validation_report": MESSAGE_VALIDATION_REPORT,

@@ -121,3 +121,23 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf001):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             assert sum(x <= v for x in values) >= (q - 0.01) * len(values)
             assert sum(x >= v for x in values) >= (1 - q - 0.01) * len(values)
+
+
+def test_keyword_share_alerts_against_python(spark, sf001):
+    import statistics
+    hourly = {r["window_start"]: r["keyword_share"]
+              for r in feed.keyword_share_hourly(spark, sf001).collect()}
+    got = {r["window_start"]: r for r in feed.keyword_share_alerts(spark, sf001).collect()}
+    assert set(got) == set(hourly)
+    import datetime as dt
+    for ws, share in hourly.items():
+        prev = [s for w, s in hourly.items()
+                if ws - dt.timedelta(hours=24) <= w < ws]
+        row = got[ws]
+        if len(prev) >= 2:
+            mean, std = statistics.mean(prev), statistics.stdev(prev)
+            assert abs(row["trailing_mean"] - mean) < 1e-9
+            assert abs(row["trailing_std"] - std) < 1e-9
+            assert row["alert"] == (std > 0 and (share - mean) / std > 3.0)
+        else:
+            assert row["alert"] is False
