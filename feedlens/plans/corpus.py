@@ -174,7 +174,9 @@ def sampled_dashboard_reports(spark: SparkSession, base: str,
                               seed: int = SEED) -> DataFrame:
     """The dashboard recomputed over the stratified sample, in long form:
     ``report, rank, key, count`` for the label distribution, posts per day,
-    top hashtags, top users and the user-by-hour heatmap."""
+    top hashtags, top users and the user-by-hour heatmap. ``rank`` is the
+    place in the top-k reports and the hour of day in the heatmap (whose
+    ``key`` is the user); ``key`` is the label, day, hashtag or user."""
     # Written once to the shared checkpoint folder: the five reports below
     # read the sample instead of drawing it five times.
     shared_root(spark)
