@@ -18,7 +18,7 @@ from feedlens.operators import posts as ops
 from feedlens.operators.graph import connected_components
 from feedlens.operators.sketches import heavy_hitters
 from feedlens.operators.topk import top_k, top_k_per_group
-from feedlens.sources.tables import feed_records
+from feedlens.sources.tables import feed_records, timeline_statuses
 
 
 def _plus_hour(c):
@@ -184,6 +184,31 @@ def daily_feed_activity(spark: SparkSession, base: str,
                  F.count_distinct("user_id").alias("active_users")))
 
 
+# Largest set of flagged accounts that is broadcast to the records.
+MAX_BROADCAST_ACCOUNTS = 1_000_000
+
+
+def bot_share_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: records, records by accounts the polled timeline flags as
+    bots, and their share.
+
+    The flagged accounts are few next to the records: after a checked count
+    they are broadcast, so the records are not shuffled for the join (and the
+    hot bot account cannot skew it); beyond the bound the join is shuffled.
+    """
+    bots = (timeline_statuses(spark, base).where(F.col("account.bot"))
+            .select(F.col("account.id").alias("user_id")).distinct()
+            .withColumn("_bot", F.lit(1)))
+    if bots.limit(MAX_BROADCAST_ACCOUNTS + 1).count() <= MAX_BROADCAST_ACCOUNTS:
+        bots = F.broadcast(bots)
+    posts = parsed_posts(spark, base).where(F.col("event_ts").isNotNull())
+    flagged = posts.join(bots, "user_id", "left")
+    return (flagged.groupBy(utc_day(F.col("event_ts")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count("_bot").alias("bot_records"))
+            .withColumn("bot_share", F.col("bot_records") / F.col("records")))
+
+
 # --- validation -----------------------------------------------------------
 
 def with_validation(records: DataFrame) -> DataFrame:
@@ -403,6 +428,7 @@ REPORTS = (
     "keyword_share_hourly",
     "keyword_share_alerts",
     "daily_feed_activity",
+    "bot_share_daily",
     "user_engagement_summary",
     "top_posts_by_engagement",
     "user_hour_heatmap_live",

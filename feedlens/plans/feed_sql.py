@@ -151,6 +151,15 @@ FROM posts WHERE event_ts IS NOT NULL
 GROUP BY 1
 """
 
+BOT_SHARE_DAILY = POSTS + """,
+bots AS (SELECT DISTINCT account.id AS user_id FROM timeline_statuses WHERE account.bot)
+SELECT CAST(event_ts AS DATE) AS day, count(*) AS records,
+       count(b.user_id) AS bot_records, count(b.user_id) / count(*) AS bot_share
+FROM posts p LEFT JOIN bots b ON p.user_id = b.user_id
+WHERE event_ts IS NOT NULL
+GROUP BY 1
+"""
+
 _REASON = r"""
 WITH raw AS (
   SELECT "partition", "offset", broker_ts, value,
@@ -294,6 +303,7 @@ SQL = {
     "keyword_share_hourly": KEYWORD_SHARE_HOURLY,
     "keyword_share_alerts": KEYWORD_SHARE_ALERTS,
     "daily_feed_activity": DAILY_FEED_ACTIVITY,
+    "bot_share_daily": BOT_SHARE_DAILY,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES,
     "message_validation_report": MESSAGE_VALIDATION_REPORT,
     "user_engagement_summary": USER_ENGAGEMENT_SUMMARY,

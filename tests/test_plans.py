@@ -52,3 +52,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_user_set_is_broadcast(spark, sf001):
     assert "BroadcastExchange" in _plan(corpus.user_hour_heatmap(spark, sf001))
     assert "BroadcastExchange" in _plan(feed.user_hour_heatmap_live(spark, sf001))
+
+
+def test_bot_accounts_are_broadcast_to_the_records(spark, sf001):
+    plan = _plan(feed.bot_share_daily(spark, sf001))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert plan.count("SortMergeJoin") == 0
