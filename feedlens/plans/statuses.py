@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.config import path_exists
-from feedlens.functions.time import utc_iso_text
+from feedlens.functions.time import utc_day, utc_iso_text
 from feedlens.operators.sequence import with_previous
 from feedlens.sources.tables import timeline_statuses
 
@@ -227,6 +227,28 @@ def status_edit_history(spark: SparkSession, base: str) -> DataFrame:
                     "first_polled_at", "last_polled_at", "edited_at"))
 
 
+def timeline_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of creation: statuses seen in the polled timeline, their
+    distinct accounts, and how many were by bot-flagged accounts, edited or
+    behind a content warning (a status counts once, whatever its polls).
+
+    Statuses are first collapsed to one row each (partial aggregation per
+    status), so the per-day counts need no multi-distinct expansion.
+    """
+    per_status = (timeline_statuses(spark, base).groupBy("status_id")
+                  .agg(F.min("created_at").alias("created_at"),
+                       F.max("account.id").alias("account_id"),
+                       F.max(F.coalesce(F.col("account.bot"), F.lit(False))).alias("bot"),
+                       F.max(F.col("edited_at").isNotNull()).alias("edited"),
+                       F.max("sensitive").alias("sensitive")))
+    return (per_status.groupBy(utc_day(F.col("created_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("statuses"),
+                 F.count_distinct("account_id").alias("accounts"),
+                 F.count(F.when(F.col("bot"), 1)).alias("bot_statuses"),
+                 F.count(F.when(F.col("edited"), 1)).alias("edited_statuses"),
+                 F.count(F.when(F.col("sensitive"), 1)).alias("sensitive_statuses")))
+
+
 def status_engagement_growth(spark: SparkSession, base: str) -> DataFrame:
     """Favourite and reblog growth of statuses seen at two or more polls.
 
@@ -258,4 +280,5 @@ REPORTS = (
     "latest_status_state",
     "status_engagement_growth",
     "status_edit_history",
+    "timeline_daily_summary",
 )

@@ -93,9 +93,24 @@ SELECT status_id,
 FROM counted WHERE versions >= 2
 """
 
+TIMELINE_DAILY_SUMMARY = """
+WITH per_status AS (
+  SELECT status_id, min(created_at) AS created_at, max(account.id) AS account_id,
+         bool_or(coalesce(account.bot, false)) AS bot,
+         bool_or(edited_at IS NOT NULL) AS edited, bool_or(sensitive) AS sensitive
+  FROM timeline_statuses GROUP BY status_id)
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS statuses,
+       count(DISTINCT account_id) AS accounts,
+       count(*) FILTER (WHERE bot) AS bot_statuses,
+       count(*) FILTER (WHERE edited) AS edited_statuses,
+       count(*) FILTER (WHERE sensitive) AS sensitive_statuses
+FROM per_status GROUP BY 1
+"""
+
 SQL = {
     "publish_changed_statuses": PUBLISH_CHANGED_STATUSES,
     "latest_status_state": LATEST_STATUS_STATE,
     "status_engagement_growth": STATUS_ENGAGEMENT_GROWTH,
     "status_edit_history": STATUS_EDIT_HISTORY,
+    "timeline_daily_summary": TIMELINE_DAILY_SUMMARY,
 }
