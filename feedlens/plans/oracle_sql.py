@@ -1,4 +1,4 @@
-"""All DuckDB DuckDB SQL of the reports, by report name."""
+"""The DuckDB SQL stating each report's result, by report name."""
 
 from feedlens.plans import archive_sql, corpus_sql, feed_sql, statuses_sql
 
