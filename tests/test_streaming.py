@@ -192,3 +192,31 @@ def test_history_snapshots_grow_with_each_batch(spark, sf001, scratch_dir):
         want = feed.hourly_keyword_counts_of(parse_records(seen))
         got = history.where(F.col("epoch_id") == epoch).drop("epoch_id")
         assert _same(got, want), epoch
+
+
+def test_closed_windows_survive_a_restart(spark, sf001, scratch_dir):
+    source = f"{scratch_dir}/source"
+    os.makedirs(source)
+    stages = list(_split_topic(spark, sf001, f"{scratch_dir}/stages", 3))
+    sink = f"{scratch_dir}/closed"
+
+    def run():
+        records = file_records(spark, source, max_files_per_trigger=1)
+        run_until_caught_up(jobs.closed_counts_stream(records), jobs.CLOSED_QUERY,
+                            f"{scratch_dir}/cp",
+                            epoch_append_writer(sink, jobs.WINDOW_COUNTS_SINK), "append")
+
+    _move_in(stages[0], source)
+    _move_in(stages[1], source)
+    run()
+    first = spark.read.parquet(sink).count()
+    _move_in(stages[2], source)  # more records arrive while the job is stopped
+    run()
+    written = spark.read.parquet(sink)
+    assert written.count() >= first
+    assert written.groupBy("window_start").count().where("count > 1").count() == 0
+    exact = feed.closed_hourly_counts_of(feed.parsed_posts(spark, sf001))
+    joined = written.join(exact.withColumnRenamed("count", "exact"),
+                          ["window_start", "window_end"])
+    assert joined.count() == written.count()
+    assert joined.where(F.col("count") > F.col("exact")).count() == 0
