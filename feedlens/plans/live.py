@@ -30,8 +30,7 @@ def topic_stream(spark: SparkSession, base: str,
     return file_records(spark, folder, glob, max_files_per_trigger)
 
 
-def _run(spark: SparkSession, stream: DataFrame, name: str, writer, mode: str,
-         work: str) -> None:
+def _run(stream: DataFrame, name: str, writer, mode: str, work: str) -> None:
     run_until_caught_up(stream, name, f"{work}/checkpoints", writer, mode)
 
 
@@ -39,7 +38,7 @@ def live_hourly_keyword_counts(spark: SparkSession, base: str) -> DataFrame:
     """Hourly keyword counts kept as the latest complete snapshot."""
     work = new_work_dir(spark, "live_hourly_keyword_counts")
     sink = f"{work}/window_counts"
-    _run(spark, jobs.hourly_counts_stream(topic_stream(spark, base)), jobs.HOURLY_QUERY,
+    _run(jobs.hourly_counts_stream(topic_stream(spark, base)), jobs.HOURLY_QUERY,
          jobs.window_counts_writer(sink), "complete", work)
     return read_snapshot(spark, sink)
 
@@ -48,7 +47,7 @@ def live_avg_post_length(spark: SparkSession, base: str) -> DataFrame:
     """Mean keyword-post length per user kept as the latest complete snapshot."""
     work = new_work_dir(spark, "live_avg_post_length")
     sink = f"{work}/avg_post_length"
-    _run(spark, jobs.avg_length_stream(topic_stream(spark, base)), jobs.AVG_LENGTH_QUERY,
+    _run(jobs.avg_length_stream(topic_stream(spark, base)), jobs.AVG_LENGTH_QUERY,
          jobs.avg_length_writer(sink), "complete", work)
     return read_snapshot(spark, sink)
 
@@ -58,10 +57,10 @@ def live_snapshot_history(spark: SparkSession, base: str) -> DataFrame:
     (the user means are kept the same way, in their own history table)."""
     work = new_work_dir(spark, "live_snapshot_history")
     stream = topic_stream(spark, base)
-    _run(spark, jobs.hourly_counts_stream(stream), jobs.HOURLY_QUERY + "_history",
+    _run(jobs.hourly_counts_stream(stream), jobs.HOURLY_QUERY + "_history",
          jobs.window_counts_writer(f"{work}/window_counts_history", history=True),
          "complete", work)
-    _run(spark, jobs.avg_length_stream(stream), jobs.AVG_LENGTH_QUERY + "_history",
+    _run(jobs.avg_length_stream(stream), jobs.AVG_LENGTH_QUERY + "_history",
          jobs.avg_length_writer(f"{work}/avg_post_length_history", history=True),
          "complete", work)
     return spark.read.parquet(f"{work}/window_counts_history").select(
@@ -73,7 +72,7 @@ def closed_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
     allowance closes it (append mode with a watermark)."""
     work = new_work_dir(spark, "closed_hourly_counts")
     sink = f"{work}/closed_counts"
-    _run(spark, jobs.closed_counts_stream(topic_stream(spark, base)), jobs.CLOSED_QUERY,
+    _run(jobs.closed_counts_stream(topic_stream(spark, base)), jobs.CLOSED_QUERY,
          epoch_append_writer(sink, jobs.WINDOW_COUNTS_SINK), "append", work)
     return _read_appended(spark, sink, ("window_start", "window_end", "count"),
                           "window_start timestamp, window_end timestamp, count bigint")
@@ -83,7 +82,7 @@ def archive_keyword_posts(spark: SparkSession, base: str) -> DataFrame:
     """The keyword archive as the streaming archive query writes it."""
     work = new_work_dir(spark, "archive_keyword_posts")
     sink = f"{work}/archive"
-    _run(spark, jobs.archive_stream(topic_stream(spark, base)), jobs.ARCHIVE_QUERY,
+    _run(jobs.archive_stream(topic_stream(spark, base)), jobs.ARCHIVE_QUERY,
          epoch_append_writer(sink), "append", work)
     return _read_appended(
         spark, sink, ARCHIVE_COLUMNS,
@@ -96,7 +95,7 @@ def live_sentiment_scoring(spark: SparkSession, base: str) -> DataFrame:
     model = trained_model(spark, base)
     work = new_work_dir(spark, "live_sentiment_scoring")
     sink = f"{work}/scores"
-    _run(spark, jobs.scoring_stream(topic_stream(spark, base), model), jobs.SCORING_QUERY,
+    _run(jobs.scoring_stream(topic_stream(spark, base), model), jobs.SCORING_QUERY,
          epoch_append_writer(sink), "append", work)
     return _read_appended(
         spark, sink, ("partition", "offset", "user_id", "event_ts", "prediction"),
