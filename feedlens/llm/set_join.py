@@ -9,10 +9,13 @@ never have to be formed:
   inverted lists with its first quarter only. Of two linked sets the smaller one
   must meet the other within its first seventh. A list none of whose sets is in
   that first block of positions is skipped as a whole.
-* Each list has a pivot, and every other member is compared with it. The answers
-  of a member then follow from the pivot's: its overlap with a third set is at
-  most the smaller overlap with the pivot plus the smaller rest. Only members
-  that are in different components and pass this bound are compared themselves.
+* Each list has a pivot, and its other members are compared with that first. A
+  member highly similar to its pivot takes over the pivot's answers: both are in
+  one component, and so is all that either links with. Only members left outside
+  are compared with further sets of the list.
+* A set has a parity map: bit i tells whether an odd number of its hashes fall
+  into slot i. Two maps differ in no more bits than the sets do in members, which
+  rules out most pairs before any set is moved.
 
 The order affects speed only: it puts the most frequent shingles of the corpus
 last, found by counting in blocks of documents, and the others by hash.
@@ -40,6 +43,9 @@ FREQUENT = 1 << 18
 BLOCK_ROWS = 4096
 BLOCK_COUNT = 3
 
+#: Slots of the parity maps.
+PARITY_BITS = 2048
+
 #: Lists of documents to fetch are broadcast up to this length.
 BROADCAST_ROWS = 500_000
 
@@ -50,9 +56,15 @@ def _fingerprint(found: np.ndarray) -> int:
     return int(mixed(np.array([total + np.uint64(len(found))]))[0].astype(np.int64))
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """Parity map of a set, as 64-bit words."""
+    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, node, size`` of every row of ``doc_id, text``, and one row per
-    block of documents with its frequent shingles and their counts."""
+    """``doc_id, node, size, parity`` of every row of ``doc_id, text``, and one row
+    per block of documents with its frequent shingles and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
 
@@ -61,15 +73,16 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                                        return_counts=True)
             seen.clear()
             often = counts >= BLOCK_COUNT
-            return rows([None], [None], [None], [tokens[often].view(np.int64)],
+            return rows([None], [None], [None], [None], [tokens[often].view(np.int64)],
                         [counts[often].astype(np.int64)])
 
-        def rows(ids, nodes, sizes, tokens, counts) -> pa.RecordBatch:
+        def rows(ids, nodes, sizes, parity, tokens, counts) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [ids if isinstance(ids, pa.Array) else pa.array(ids, id_type),
                  pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(tokens, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))],
-                ["doc_id", "node", "size", "tokens", "counts"])
+                 pa.array(parity, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64())),
+                 pa.array(counts, pa.list_(pa.int64()))],
+                ["doc_id", "node", "size", "parity", "tokens", "counts"])
 
         id_type = pa.int64()
         for batch in batches:
@@ -80,15 +93,15 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                 seen.extend(found)
                 none = [None] * len(found)
                 yield rows(part.column(0), [_fingerprint(f) for f in found],
-                           [len(f) for f in found], none, none)
+                           [len(f) for f in found], [_parity(f) for f in found], none, none)
                 if len(seen) >= BLOCK_ROWS:
                     yield frequent()
         if seen:
             yield frequent()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, node long, size long, tokens array<long>,"
-                                " counts array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, node long, size long, parity array<long>,"
+                                " tokens array<long>, counts array<long>")
 
 
 def _postings(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFrame:
@@ -173,28 +186,44 @@ def _pivots(postings: DataFrame) -> DataFrame:
             .groupBy("a", F.col("node").alias("b")).agg(F.max("early").alias("early")))
 
 
-def _rest(compared: DataFrame, component: DataFrame) -> DataFrame:
-    """``a, b`` and sizes of the members of one list that may still link.
+def _with_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Adds the sizes of ``a`` and ``b`` and ``bound``, which their overlap does
+    not exceed by their parity maps."""
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"),
+                                     F.col("parity").alias(f"{name}_parity"))
+    differing = F.expr("aggregate(zip_with(a_parity, b_parity, (x, y) -> bit_count(x ^ y)),"
+                       " 0L, (total, bits) -> total + bits)")
+    bound = F.floor((F.col("a_size") + F.col("b_size") - differing) / 2)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .withColumn("bound", F.least(bound, "a_size", "b_size"))
+            .drop("a_parity", "b_parity"))
+
+
+def _apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """``pairs`` with the components of ``a`` and ``b``."""
+    side = lambda name: component.select(F.col("id").alias(name),
+                                         F.col("component").alias(f"{name}_component"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _rest(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """``a, b`` of the members of one list that may still link.
 
     Members already in their pivot's component have their answer; only the others
     are paired, with each other and with the former.
     """
-    member = (compared.join(component.select(F.col("id").alias("a"), F.col("component").alias("home")), "a")
-              .join(component.select(F.col("id").alias("b"), "component"), "b")
-              .select(F.col("a").alias("pivot"), "b", "b_size", "early", "component", "home",
-                      F.coalesce("shared", F.least("a_size", "b_size")).alias("common")))
-    outside = member.where("component <> home").select(
+    member = _apart(pairs, component).select(
+        F.col("a").alias("pivot"), "b", "b_size", "early", "b_component",
+        F.col("a_component").alias("home"))
+    outside = member.where("b_component <> home").select(
         "pivot", F.col("b").alias("a"), F.col("b_size").alias("a_size"),
-        F.col("early").alias("a_early"), F.col("component").alias("a_component"),
-        F.col("common").alias("a_common"))
-    bound = (F.least("a_common", "common")
-             + F.least(F.col("a_size") - F.col("a_common"), F.col("b_size") - F.col("common")))
+        F.col("early").alias("a_early"), F.col("b_component").alias("a_component"))
     return (outside.join(member, "pivot")
-            .where((F.col("a_component") != F.col("component"))
+            .where((F.col("a_component") != F.col("b_component"))
                    & (F.col("a_early") | F.col("early"))
-                   & ((F.col("component") == F.col("home")) | (F.col("a") < F.col("b")))
-                   & _linked("a_size", "b_size", bound))
-            .select("a", "b", "a_size", "b_size").distinct())
+                   & _linked("a_size", "b_size", F.least("a_size", "b_size"))
+                   & ((F.col("b_component") == F.col("home")) | (F.col("a") < F.col("b"))))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
@@ -211,28 +240,37 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     shared_root(spark)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     read = _sets(docs, width).checkpoint()
-    rows = read.where("node is not null").select("doc_id", "node", "size")
+    rows = read.where("node is not null").select("doc_id", "node", "size", "parity")
     often = (read.where("node is null").select(F.explode(F.arrays_zip("tokens", "counts")).alias("t"))
              .groupBy("t.tokens").agg(F.sum("t.counts").alias("count"))
              .orderBy(F.desc("count"), "tokens").limit(FREQUENT).toPandas())
     frequent = often["tokens"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
     nodes = (rows.where("size > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size")).checkpoint())
-    size = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"))
-    pairs = (_pivots(_postings(docs, frequent, width)).join(size("a"), "a").join(size("b"), "b")
-             .checkpoint())
-    possible = _linked("a_size", "b_size", F.least("a_size", "b_size"))
-    first = _overlaps(pairs.where(possible), docs, nodes, width).checkpoint()
-    link = lambda found: found.where(_linked("a_size", "b_size", F.col("shared"))).select(
-        F.col("a").alias("src"), F.col("b").alias("dst"))
-    members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    component = connected_components(spark, members, link(first)).checkpoint()
-    compared = first.unionByName(pairs.where(~possible), allowMissingColumns=True)
-    rest = _rest(compared, component).checkpoint()
-    links = link(first)
-    if not rest.isEmpty():
-        links = links.union(link(_overlaps(rest, docs, nodes, width)))
-        component = connected_components(spark, members, links)
+             .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"),
+                  F.first("parity").alias("parity")).checkpoint())
+    pairs = _with_bound(_pivots(_postings(docs, frequent, width)), nodes).checkpoint()
+    members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+    possible = pairs.where(_linked("a_size", "b_size", F.col("bound")))
+
+    def links(found: DataFrame) -> DataFrame:
+        """Those of ``found`` that link, by comparing the sets themselves."""
+        compared = _overlaps(found.select("a", "b", "a_size", "b_size"), docs, nodes, width)
+        return compared.where(_linked("a_size", "b_size", F.col("shared"))).select(
+            F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
+
+    # Every member is first compared with the closest of its pivots only.
+    closest = possible.groupBy("b").agg(
+        F.max_by(F.struct("a", "a_size", "b_size"),
+                 F.struct(F.col("bound") - F.greatest("a_size", "b_size"), "a")).alias("pair"))
+    linked = links(closest.select("b", "pair.*"))
+    component = connected_components(spark, members, linked).checkpoint()
+    for candidates in (lambda: possible,
+                       lambda: _with_bound(_rest(pairs, component), nodes)
+                       .where(_linked("a_size", "b_size", F.col("bound")))):
+        apart = _apart(candidates(), component).where("a_component <> b_component").checkpoint()
+        if not apart.isEmpty():
+            linked = linked.union(links(apart))
+            component = connected_components(spark, members, linked).checkpoint()
     found = nodes.join(component.withColumnRenamed("id", "node"), "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")).checkpoint()
     smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
