@@ -29,7 +29,7 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _ORDINARY = re.compile(r"[A-Za-z][A-Za-z0-9_-]{7,}")
 
 #: Documents whose strings the Markov models are trained on at most.
-TRAIN_ROWS = 5_000
+TRAIN_ROWS = 2_000
 #: Least log-likelihood ratio per character of a string that counts as random.
 THRESHOLD = 1.0
 _ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"

@@ -24,7 +24,7 @@ from feedlens.llm.hashing import LETTERS, HashedText
 from feedlens.llm.tables import documents, held_out, labels
 
 #: Labelled texts used for the fit at most.
-TRAIN_ROWS = 12_000
+TRAIN_ROWS = 6_000
 BUCKETS = 1 << 18
 #: Features of the regression at most, and the least standard score of one.
 FEATURES = 1000
@@ -75,10 +75,10 @@ def swap_identities(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TER
 
 def _select(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Buckets whose share of toxic texts differs most from the overall share."""
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    buckets = np.concatenate(rows)
-    seen = np.bincount(buckets, minlength=BUCKETS)
-    bad = np.bincount(buckets, toxic[owner], BUCKETS)
+    seen, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for row, label in zip(rows, toxic):
+        seen[row] += 1
+        bad[row] += label
     rate = toxic.mean()
     surprise = np.abs(bad - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
     best = np.argsort(-surprise, kind="stable")[:FEATURES]
