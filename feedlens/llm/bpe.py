@@ -32,8 +32,8 @@ from feedlens.llm.tables import documents, map_slices
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Words and pairs of neighbouring tokens remembered by each Python worker.
-WORD_CACHE = 400_000
-PAIR_CACHE = 500_000
+WORD_CACHE = 150_000
+PAIR_CACHE = 150_000
 
 #: Control characters that ``str.split`` takes for white space and Unicode does not.
 _SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -121,7 +121,7 @@ class WordBpe:
         names |= {t["id"]: t["content"] for t in spec["added_tokens"]}
         self.names = OffsetTable([names.get(i, "") for i in range(max(names) + 1)])
         self.encoded = _Filled(self._encode_run, WORD_CACHE)
-        self.encoded_words = _Filled(self._encode_word, WORD_CACHE)
+        self.encoded_words = _Filled(self._encode_word, WORD_CACHE // 4)
         self.compatible = _Filled(self._compatible, PAIR_CACHE)
 
     def _compatible(self, pair: int) -> bool:

@@ -12,7 +12,7 @@ from feedlens.config import table_path
 
 #: Rows handed to Python code at a time; bounds the memory of one step when
 #: texts are long.
-SLICE_ROWS = 256
+SLICE_ROWS = 128
 
 #: ASCII white space, which separates words in every text operator.
 SPACES = r"\x20\x09-\x0D"
