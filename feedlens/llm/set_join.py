@@ -43,8 +43,10 @@ FREQUENT = 1 << 18
 BLOCK_ROWS = 4096
 BLOCK_COUNT = 3
 
-#: Slots of the parity maps.
+#: Slots of the parity maps, and of the second one of sets too large for the first.
 PARITY_BITS = 2048
+WIDE_BITS = 32768
+WIDE_SIZE = 1500
 
 #: Lists of documents to fetch are broadcast up to this length.
 BROADCAST_ROWS = 500_000
@@ -56,14 +58,14 @@ def _fingerprint(found: np.ndarray) -> int:
     return int(mixed(np.array([total + np.uint64(len(found))]))[0].astype(np.int64))
 
 
-def _parity(found: np.ndarray) -> np.ndarray:
+def _parity(found: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     """Parity map of a set, as 64-bit words."""
-    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, node, size, parity`` of every row of ``doc_id, text``, and one row
+    """``doc_id, node, size, parity, wide`` of every row of ``doc_id, text``, and one row
     per block of documents with its frequent shingles and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
@@ -73,16 +75,16 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                                        return_counts=True)
             seen.clear()
             often = counts >= BLOCK_COUNT
-            return rows([None], [None], [None], [None], [tokens[often].view(np.int64)],
+            return rows([None], [None], [None], [None], [None], [tokens[often].view(np.int64)],
                         [counts[often].astype(np.int64)])
 
-        def rows(ids, nodes, sizes, parity, tokens, counts) -> pa.RecordBatch:
+        def rows(ids, nodes, sizes, parity, wide, tokens, counts) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [ids if isinstance(ids, pa.Array) else pa.array(ids, id_type),
                  pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(parity, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.int64())),
-                 pa.array(counts, pa.list_(pa.int64()))],
-                ["doc_id", "node", "size", "parity", "tokens", "counts"])
+                 *[pa.array(lists, pa.list_(pa.int64()))
+                   for lists in (parity, wide, tokens, counts)]],
+                ["doc_id", "node", "size", "parity", "wide", "tokens", "counts"])
 
         id_type = pa.int64()
         for batch in batches:
@@ -93,7 +95,9 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                 seen.extend(found)
                 none = [None] * len(found)
                 yield rows(part.column(0), [_fingerprint(f) for f in found],
-                           [len(f) for f in found], [_parity(f) for f in found], none, none)
+                           [len(f) for f in found], [_parity(f) for f in found],
+                           [_parity(f, WIDE_BITS) if len(f) >= WIDE_SIZE else None
+                            for f in found], none, none)
                 if len(seen) >= BLOCK_ROWS:
                     yield frequent()
         if seen:
@@ -101,7 +105,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, node long, size long, parity array<long>,"
-                                " tokens array<long>, counts array<long>")
+                                " wide array<long>, tokens array<long>, counts array<long>")
 
 
 def _postings(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFrame:
@@ -186,17 +190,26 @@ def _pivots(postings: DataFrame) -> DataFrame:
             .groupBy("a", F.col("node").alias("b")).agg(F.max("early").alias("early")))
 
 
+def _with_sizes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``pairs`` with the sizes of ``a`` and ``b``."""
+    size = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"))
+    return pairs.join(size("a"), "a").join(size("b"), "b")
+
+
 def _with_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Adds the sizes of ``a`` and ``b`` and ``bound``, which their overlap does
-    not exceed by their parity maps."""
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"),
-                                     F.col("parity").alias(f"{name}_parity"))
-    differing = F.expr("aggregate(zip_with(a_parity, b_parity, (x, y) -> bit_count(x ^ y)),"
-                       " 0L, (total, bits) -> total + bits)")
-    bound = F.floor((F.col("a_size") + F.col("b_size") - differing) / 2)
+    """Adds ``bound``, which the overlap of ``a`` and ``b`` does not exceed by their
+    parity maps."""
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("parity").alias(f"{name}_parity"),
+                                     F.col("wide").alias(f"{name}_wide"))
+    differing = lambda kind: F.expr(
+        f"aggregate(zip_with(a_{kind}, b_{kind}, (x, y) -> bit_count(x ^ y)),"
+        " 0L, (total, bits) -> total + bits)")
+    # Only two large sets have a second map; greatest() skips its null otherwise.
+    bound = F.floor((F.col("a_size") + F.col("b_size")
+                     - F.greatest(differing("parity"), differing("wide"))) / 2)
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .withColumn("bound", F.least(bound, "a_size", "b_size"))
-            .drop("a_parity", "b_parity"))
+            .drop("a_parity", "b_parity", "a_wide", "b_wide"))
 
 
 def _apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
@@ -223,7 +236,7 @@ def _rest(pairs: DataFrame, component: DataFrame) -> DataFrame:
                    & (F.col("a_early") | F.col("early"))
                    & _linked("a_size", "b_size", F.least("a_size", "b_size"))
                    & ((F.col("b_component") == F.col("home")) | (F.col("a") < F.col("b"))))
-            .select("a", "b").distinct())
+            .select("a", "b", "a_size", "b_size").distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
@@ -240,17 +253,20 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     shared_root(spark)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     read = _sets(docs, width).checkpoint()
-    rows = read.where("node is not null").select("doc_id", "node", "size", "parity")
+    rows = read.where("node is not null").select("doc_id", "node", "size", "parity", "wide")
     often = (read.where("node is null").select(F.explode(F.arrays_zip("tokens", "counts")).alias("t"))
              .groupBy("t.tokens").agg(F.sum("t.counts").alias("count"))
              .orderBy(F.desc("count"), "tokens").limit(FREQUENT).toPandas())
     frequent = often["tokens"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
     nodes = (rows.where("size > 0").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"),
-                  F.first("parity").alias("parity")).checkpoint())
-    pairs = _with_bound(_pivots(_postings(docs, frequent, width)), nodes).checkpoint()
+                  F.first("parity").alias("parity"), F.first("wide").alias("wide")).checkpoint())
+    pairs = _with_sizes(_pivots(_postings(docs, frequent, width)), nodes).checkpoint()
     members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-    possible = pairs.where(_linked("a_size", "b_size", F.col("bound")))
+    likely = lambda found: (
+        _with_bound(found.where(_linked("a_size", "b_size", F.least("a_size", "b_size"))), nodes)
+        .where(_linked("a_size", "b_size", F.col("bound"))))
+    possible = likely(pairs).checkpoint()
 
     def links(found: DataFrame) -> DataFrame:
         """Those of ``found`` that link, by comparing the sets themselves."""
@@ -265,8 +281,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     linked = links(closest.select("b", "pair.*"))
     component = connected_components(spark, members, linked).checkpoint()
     for candidates in (lambda: possible,
-                       lambda: _with_bound(_rest(pairs, component), nodes)
-                       .where(_linked("a_size", "b_size", F.col("bound")))):
+                       lambda: likely(_rest(pairs, component))):
         apart = _apart(candidates(), component).where("a_component <> b_component").checkpoint()
         if not apart.isEmpty():
             linked = linked.union(links(apart))
