@@ -31,7 +31,9 @@ _ORDINARY = re.compile(r"[A-Za-z][A-Za-z0-9_-]{7,}")
 #: Documents whose strings the Markov models are trained on at most.
 TRAIN_ROWS = 2_000
 #: Least log-likelihood ratio per character of a string that counts as random.
-THRESHOLD = 1.0
+THRESHOLD = 2.0
+#: Different characters such a string has at least; separator lines have few.
+LEAST_CHARACTERS = 8
 _ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
@@ -61,24 +63,26 @@ def _transitions(strings: Iterable[str]) -> np.ndarray:
 def train_markov(random: Iterable[str], ordinary: Iterable[str]) -> np.ndarray:
     """Log-likelihood ratio of each character transition, random over ordinary.
 
-    Both models start from equally likely transitions, the random one with more
-    weight, so that few or no samples still give a usable ratio.
+    Transitions seen rarely or never count as likely as the character they lead
+    to: all alike for random strings, by its frequency for ordinary ones.
     """
     letters = np.frombuffer(_ALPHABET, np.uint8)
 
-    def model(strings: Iterable[str], prior: float) -> np.ndarray:
-        counts = _transitions(strings)[np.ix_(letters, letters)] + prior
+    def model(strings: Iterable[str], even: bool) -> np.ndarray:
+        counts = _transitions(strings)[np.ix_(letters, letters)]
+        single = np.ones(len(letters)) if even else counts.sum(axis=0) + 1
+        counts += 20 * single / single.sum()
         return np.log(counts / counts.sum(axis=1, keepdims=True))
 
     ratio = np.zeros((128, 128))
-    ratio[np.ix_(letters, letters)] = model(random, 20.0) - model(ordinary, 0.5)
+    ratio[np.ix_(letters, letters)] = model(random, True) - model(ordinary, False)
     return ratio
 
 
 def random_spans(text: str, ratio: np.ndarray,
                  known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Spans of random-looking strings that overlap none of ``known``."""
-    found = [m.span() for m in _CANDIDATE.finditer(text)]
+    found = [m.span() for m in _CANDIDATE.finditer(text) if len(set(m[0])) >= LEAST_CHARACTERS]
     if known:
         found = [(a, b) for a, b in found if all(b <= s or e <= a for s, _, e in known)]
     if not found:
