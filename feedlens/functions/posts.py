@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time with a mandatory zone: Z or +HH:MM / -HH:MM.
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 )
 
+# Follows the text of a record when it is parsed.
+END_OF_RECORD = "end-of-record"
+
 # JSON types (as the variant schema names them) accepted per field.
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -34,18 +37,21 @@ def is_utf8(value: Column) -> Column:
 def post_variant(value: Column) -> Column:
     """The parsed JSON object of a record, or null.
 
-    Null when the value is null, not UTF-8, not complete JSON (truncated, a
-    byte-order mark, trailing text) or JSON but not an object.
+    Null when the value is null, not UTF-8, not exactly one complete JSON object
+    (truncated, a byte-order mark, text or a second object after it) or repeats a
+    key. White space around the object is allowed.
+
+    The parser ignores what follows the first value, so the text is parsed as the
+    first element of an array whose second one marks the end of the record.
     """
     text = value_text(value)
-    # Valid JSON that starts with '{' and ends with '}' is one object; checking
-    # the text is cheaper than deriving the parsed value's schema.
-    return F.when(
-        F.is_valid_utf8(text)
-        & F.ltrim(text).startswith("{")
-        & F.rtrim(text).endswith("}"),
-        F.try_parse_json(text),
-    )
+    is_object = F.is_valid_utf8(text) & F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    record = F.when(is_object, F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(f',"{END_OF_RECORD}"]'))))
+    # Bound to a name by transform(), the record is parsed once for both reads.
+    return F.transform(F.array(record), lambda parsed: F.when(
+        F.try_variant_get(parsed, "$[1]", "string") == END_OF_RECORD,
+        F.variant_get(parsed, "$[0]", "variant")))[0]
 
 
 def field_type(v: Column, name: str) -> Column:

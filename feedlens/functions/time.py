@@ -75,7 +75,7 @@ ZONE_PATTERN = r" [A-Z]{3}"
 CORPUS_DATE_PATTERN = (
     r"^(" + "|".join(WEEKDAY_ABBREVIATIONS) + r") ("
     + "|".join(MONTH_ABBREVIATIONS)
-    + r") (\d{1,2}) (\d{2}):(\d{2}):(\d{2}) (\d{4})$"
+    + r") (\d{1,2}) (\d{2}):(\d{2}):([0-5]\d) (\d{4})\z"
 )
 
 

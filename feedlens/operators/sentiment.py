@@ -50,7 +50,7 @@ def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
              .orderBy("term_index").collect()]
     vectorizer = CountVectorizerModel.from_vocabulary(
         vocab or [""], inputCol="words", outputCol="features")
-    features = size_for_iterations(vectorizer.transform(words).select("features", label_col))
+    features = vectorizer.transform(words).select("features", label_col).cache()
     try:
         lr = LogisticRegression(featuresCol="features", labelCol=label_col,
                                 maxIter=MAX_ITER, regParam=0.0, elasticNetParam=0.0,
@@ -61,32 +61,6 @@ def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
     return PipelineModel(stages=[tok, vectorizer, classifier])
 
 
-# Training rows per task of the optimizer's passes: enough work per task that
-# the per-iteration scheduling cost stays small, yet a large corpus keeps one
-# task per core or more.
-ROWS_PER_TASK = 100_000
-
-
-def size_for_iterations(features: DataFrame) -> DataFrame:
-    """Cache the training features in about one partition per
-    ``ROWS_PER_TASK`` rows (never more than they arrive in).
-
-    The optimizer runs one or two jobs per iteration, up to MAX_ITER times;
-    with little data per task those jobs cost mostly scheduling. Partitions
-    are merged without a shuffle.
-    """
-    cached = features.cache()
-    rows = cached.count()
-    current = cached.rdd.getNumPartitions()
-    wanted = max(1, min(current, -(-rows // ROWS_PER_TASK)))
-    if wanted == current:
-        return cached
-    merged = cached.coalesce(wanted).cache()
-    merged.count()
-    cached.unpersist()
-    return merged
-
-
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
     """``df`` plus an integer ``prediction`` (1 positive, 0 negative)."""
     if text_col != "text":
@@ -98,14 +72,16 @@ def predict(model: PipelineModel, df: DataFrame, text_col: str = "text") -> Data
 
 def model_location(spark: SparkSession, corpus_path: str) -> str:
     """Where the model trained on ``corpus_path`` is kept: below the shared
-    folder, keyed by the corpus path, size and modification time, so a changed
-    corpus gets a new model."""
+    folder, keyed by the path, size and modification time of every file of the
+    corpus, so a changed corpus gets a new model."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(corpus_path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    stamp = f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
-    digest = hashlib.sha1(stamp.encode()).hexdigest()[:16]
+    files, stamps = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        file = files.next()
+        stamps.append(f"{file.getPath().toString()}|{file.getLen()}|{file.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(sorted(stamps)).encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/models/sentiment-{digest}"
 
 

@@ -29,8 +29,10 @@ ROW_ID = ("row_file", "row_index")
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Reduce the stored file path to its name, so a moved folder draws alike."""
-    return df.withColumn("row_file", F.regexp_extract("row_file", r"[^/]*$", 0))
+    """Reduce the stored file path to the part from the table's own name on: a moved
+    table draws alike, and files of the same name in other partitions differ."""
+    return df.withColumn("row_file", F.regexp_extract(
+        "row_file", r"[^/]+\.parquet(?:/.*)?$|[^/]*$", 0))
 
 
 # --- the dashboard -----------------------------------------------------------

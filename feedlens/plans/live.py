@@ -10,9 +10,8 @@ the same name, whatever the micro-batch boundaries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedlens.config import new_work_dir, path_exists, table_path
+from feedlens.config import is_folder, new_work_dir, path_exists, table_path
 from feedlens.plans.sentiment import trained_model
 from feedlens.sources.feed import file_records, table_folder_and_glob
 from feedlens.sources.tables import FEED
@@ -26,7 +25,9 @@ ARCHIVE_COLUMNS = ("src_partition", "src_offset", "user_id", "content", "posted_
 
 def topic_stream(spark: SparkSession, base: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    folder, glob = table_folder_and_glob(table_path(base, FEED))
+    """The topic table as a stream, whether it is stored as one file or a folder."""
+    table = table_path(base, FEED)
+    folder, glob = (table, None) if is_folder(spark, table) else table_folder_and_glob(table)
     return file_records(spark, folder, glob, max_files_per_trigger)
 
 
@@ -40,7 +41,7 @@ def live_hourly_keyword_counts(spark: SparkSession, base: str) -> DataFrame:
     sink = f"{work}/window_counts"
     _run(jobs.hourly_counts_stream(topic_stream(spark, base)), jobs.HOURLY_QUERY,
          jobs.window_counts_writer(sink), "complete", work)
-    return read_snapshot(spark, sink)
+    return read_snapshot(spark, sink, jobs.WINDOW_COUNTS_SINK)
 
 
 def live_avg_post_length(spark: SparkSession, base: str) -> DataFrame:
@@ -49,7 +50,7 @@ def live_avg_post_length(spark: SparkSession, base: str) -> DataFrame:
     sink = f"{work}/avg_post_length"
     _run(jobs.avg_length_stream(topic_stream(spark, base)), jobs.AVG_LENGTH_QUERY,
          jobs.avg_length_writer(sink), "complete", work)
-    return read_snapshot(spark, sink)
+    return read_snapshot(spark, sink, jobs.AVG_LENGTH_SINK)
 
 
 def live_snapshot_history(spark: SparkSession, base: str) -> DataFrame:
@@ -63,8 +64,10 @@ def live_snapshot_history(spark: SparkSession, base: str) -> DataFrame:
     _run(jobs.avg_length_stream(stream), jobs.AVG_LENGTH_QUERY + "_history",
          jobs.avg_length_writer(f"{work}/avg_post_length_history", history=True),
          "complete", work)
-    return spark.read.parquet(f"{work}/window_counts_history").select(
-        F.col("epoch_id").cast("long"), "window_start", "window_end", "count")
+    return _read_appended(
+        spark, f"{work}/window_counts_history",
+        ("epoch_id", "window_start", "window_end", "count"),
+        "epoch_id bigint, window_start timestamp, window_end timestamp, count bigint")
 
 
 def closed_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -103,8 +106,8 @@ def live_sentiment_scoring(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _read_appended(spark: SparkSession, path: str, columns, ddl: str) -> DataFrame:
-    """An epoch-partitioned sink table; empty (with its columns) if no epoch
-    wrote a row."""
+    """An epoch-partitioned sink table with its declared columns; empty if no
+    epoch wrote a row."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], ddl)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(ddl).parquet(path).select(*columns)

@@ -21,7 +21,8 @@ from feedlens.plans.archive import latest_stored
 from feedlens.plans.corpus import train_test_split_of
 from feedlens.sources.tables import CORPUS, archived_posts, corpus, corpus_with_row_id, feed_records
 
-_MODELS: dict[str, PipelineModel] = {}
+# Loaded models by application and path: a model belongs to its Spark session.
+_MODELS: dict[tuple[str, str], PipelineModel] = {}
 
 
 def labelled_split(spark: SparkSession, base: str) -> DataFrame:
@@ -40,8 +41,9 @@ def trained_model(spark: SparkSession, base: str,
     saved there first.
     """
     path = model_path or model_ops.model_location(spark, table_path(base, CORPUS))
-    if path in _MODELS:
-        return _MODELS[path]
+    key = (spark.sparkContext.applicationId, path)
+    if key in _MODELS:
+        return _MODELS[key]
     if path_exists(spark, path):
         model = model_ops.load_model(path)
     else:
@@ -54,7 +56,7 @@ def trained_model(spark: SparkSession, base: str,
             if not path_exists(spark, path):
                 raise
             model = model_ops.load_model(path)
-    _MODELS[path] = model
+    _MODELS[key] = model
     return model
 
 
@@ -79,12 +81,14 @@ def sentiment_score_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_scores(scored: DataFrame, table: str, batch_id: str) -> None:
-    """Append ``text, prediction`` to the scores table with a generated id:
-    ``batch_id`` names the append, ``score_id`` is unique within it."""
+    """Store ``text, prediction`` in the scores table with a generated id:
+    ``batch_id`` names the append, ``score_id`` is unique within it. Repeating a
+    batch replaces its own rows."""
     (scored.select(F.lit(batch_id).alias("batch_id"),
                    F.monotonically_increasing_id().alias("score_id"),
                    "text", F.col("prediction").cast("int"))
-     .write.mode("append").partitionBy("batch_id").parquet(table))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(table))
 
 
 def append_scores_jdbc(scored: DataFrame, url: str, table: str,

@@ -21,7 +21,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from feedlens.config import path_exists
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -53,9 +55,17 @@ def snapshot_writer(path: str, schema: StructType | None = None,
     return write
 
 
-def read_snapshot(spark, path: str) -> DataFrame:
-    """The newest snapshot a :func:`snapshot_writer` kept at ``path``."""
-    table = spark.read.parquet(path)
+def read_snapshot(spark, path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest snapshot a :func:`snapshot_writer` kept at ``path``.
+
+    With the sink's ``schema``, a sink that never got a row reads as an empty table.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("snapshot", StringType())]))
+    table = reader.parquet(path)
     return table.where(F.col("snapshot") == SNAPSHOT_FOLDER).drop("snapshot")
 
 
