@@ -43,10 +43,11 @@ def exact_stratified_sample(df: DataFrame, strata_col: str,
     first k rows in that order. Instead of sorting a stratum in one task, the
     hash's top ``bucket_bits`` bits form buckets: counting rows per (stratum,
     bucket) gives a table of at most strata x 2^bucket_bits rows, whose
-    running sums find the bucket where the k-th row lies. Rows of earlier
-    buckets are kept as they stream by; only the boundary bucket (about
-    n / 2^bucket_bits rows, since the hash spreads even identical rows) is
-    ranked. Strata not named in ``fractions`` are dropped.
+    running sums find the bucket where the k-th row lies. Only the identities
+    in that bucket (about n / 2^bucket_bits rows, since the hash spreads even
+    identical rows) are ranked, which gives the last row to keep; whole rows
+    are then filtered against it in one pass. Strata not named in
+    ``fractions`` are dropped.
     """
     h = row_hash(seed, id_cols)
     rows = (df.where(F.col(strata_col).isin(list(fractions)))
@@ -66,12 +67,15 @@ def exact_stratified_sample(df: DataFrame, strata_col: str,
                   & (F.col("_upto") >= F.col("_k")))
            .select(strata_col, F.col("_bucket").alias("_cut_bucket"),
                    (F.col("_k") - F.col("_upto") + F.col("_n")).alias("_need")))
-    # One row per stratum at most: a proven bound for the broadcast.
-    joined = rows.join(F.broadcast(cut), strata_col)
-    before = joined.where(F.col("_bucket") < F.col("_cut_bucket"))
-    boundary = joined.where(F.col("_bucket") == F.col("_cut_bucket"))
-    order = Window.partitionBy(strata_col).orderBy("_h", *id_cols)
-    boundary = (boundary.withColumn("_rank", F.row_number().over(order))
-                .where(F.col("_rank") <= F.col("_need")).drop("_rank"))
-    helper = ["_h", "_bucket", "_cut_bucket", "_need"]
-    return before.unionByName(boundary).drop(*helper)
+    # ``cut`` and ``last`` have one row per stratum at most: a proven bound for
+    # the broadcasts. Negative hashes sort first but have the larger buckets.
+    place = F.struct("_bucket", "_h", *id_cols)
+    order = Window.partitionBy(strata_col).orderBy("_place")
+    last = (rows.select(strata_col, "_bucket", place.alias("_place"))
+            .join(F.broadcast(cut), strata_col)
+            .where(F.col("_bucket") == F.col("_cut_bucket"))
+            .withColumn("_rank", F.row_number().over(order))
+            .where(F.col("_rank") == F.col("_need"))
+            .select(strata_col, F.col("_place").alias("_last")))
+    return (rows.join(F.broadcast(last), strata_col).where(place <= F.col("_last"))
+            .drop("_h", "_bucket", "_last"))

@@ -37,22 +37,19 @@ def top_terms(totals: DataFrame, k: int) -> DataFrame:
     A histogram of frequencies (one row per distinct tf value, far fewer than
     terms) gives the smallest frequency t that still reaches the k-th place;
     only terms with tf >= t compete in the final take-ordered step, whose
-    numbering then runs over at most k rows (when there are at most k terms
-    the histogram is skipped). The per-term totals are
+    numbering then runs over at most k rows. The per-term totals are
     checkpointed to the shared folder first, so the corpus is tokenised and
     counted once for both passes.
     """
     shared_root(totals.sparkSession)
     totals = totals.checkpoint()
-    if totals.limit(k + 1).count() <= k:
-        candidates = totals
-    else:
-        hist = totals.groupBy("tf").agg(F.count(F.lit(1)).alias("_terms"))
-        down = Window.orderBy(F.col("tf").desc()).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        reach = (hist.withColumn("_upto", F.sum("_terms").over(down))
-                 .where(F.col("_upto") >= k).agg(F.max("tf")).first()[0])
-        candidates = totals.where(F.col("tf") >= reach)
+    hist = totals.groupBy("tf").agg(F.count(F.lit(1)).alias("_terms"))
+    down = Window.orderBy(F.col("tf").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    reach = (hist.withColumn("_upto", F.sum("_terms").over(down))
+             .where(F.col("_upto") >= k).agg(F.max("tf")).first()[0])
+    # No frequency reaches the k-th place when there are fewer terms.
+    candidates = totals.where(F.col("tf") >= (reach or 0))
     ranked = top_k(candidates, k, [F.col("tf").desc(), F.col("term")])
     return ranked.select((F.col("rank") - 1).cast("int").alias("term_index"),
                          "term", F.col("tf").cast("long"))

@@ -94,16 +94,16 @@ def archive_resume_after_stop(spark: SparkSession, base: str,
     """Keyword records from the resume offset on that the archive lacks.
 
     The per-partition resume table has one row per topic partition (a
-    broadcast bounded by the topic's partition count). Stored keys before the
-    resume offset cannot match, so only stored rows from it on enter the anti
-    join that drops records an unfinished batch already wrote.
+    broadcast bounded by the topic's partition count); records before their
+    resume offset are dropped undecoded. Stored keys before it cannot match, so
+    only stored rows from it on enter the anti join that drops records an
+    unfinished batch already wrote.
     """
     records = feed_records(spark, base)
     resume = F.broadcast(resume_offsets(commit_log(spark, base), records, query))
-    todo = (topic_keyword_rows(records)
-            .join(resume, "src_partition")
-            .where(F.col("src_offset") >= F.col("resume_offset"))
-            .drop("resume_offset"))
+    todo = topic_keyword_rows(
+        records.withColumn("src_partition", F.col("partition")).join(resume, "src_partition")
+        .where(F.col("offset") >= F.col("resume_offset")).select(*records.columns))
     stored = (archived_posts(spark, base).select(*KEY)
               .join(resume, "src_partition")
               .where(F.col("src_offset") >= F.col("resume_offset"))

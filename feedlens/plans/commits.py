@@ -16,12 +16,8 @@ from feedlens.sources.tables import commit_log, feed_records
 
 ENTRY = ("query_name", "src_partition", "epoch_id", "start_offset", "end_offset",
          "status")
-# Largest lookup table of committed positions that is broadcast.
-MAX_LOOKUPS = 1_000_000
 # Epochs per window group when chaining a partition's log.
 EPOCH_BLOCK = 1024
-# Distinct query names of a log are few; beyond this the pairing is a join.
-MAX_BROADCAST_QUERIES = 10_000
 
 
 def log_entries(commits: DataFrame) -> DataFrame:
@@ -91,17 +87,12 @@ def restart_plan_of(commits: DataFrame) -> DataFrame:
 def with_each_query(partitions: DataFrame, queries: DataFrame) -> DataFrame:
     """Every partition row once per query name.
 
-    Query names of a log are few: up to ``MAX_BROADCAST_QUERIES`` they are
-    fetched and attached as a literal array (no join); beyond that the
-    product is left to a shuffled join.
+    The names, one per streaming query that keeps a log, are a scalar subquery.
     """
-    names = [r[0] for r in queries.limit(MAX_BROADCAST_QUERIES + 1).collect()]
-    if len(names) <= MAX_BROADCAST_QUERIES:
-        if not names:
-            return partitions.withColumn("query_name", F.lit(None).cast("string")).limit(0)
-        return partitions.withColumn(
-            "query_name", F.explode(F.array(*[F.lit(n) for n in names])))
-    return partitions.crossJoin(queries)
+    names = queries.agg(F.collect_set(F.struct("query_name"))).scalar()
+    return (partitions.withColumn("_names", names)
+            .select(*partitions.columns, F.explode("_names").alias("_name"))
+            .select(*partitions.columns, "_name.query_name"))
 
 
 def consumer_lag_by_partition(spark: SparkSession, base: str) -> DataFrame:
@@ -124,11 +115,6 @@ def consumer_lag_by_partition(spark: SparkSession, base: str) -> DataFrame:
     lagging = pairs.join(committed, ["query_name", "partition"], "left")
     wanted = (committed.select("partition", (F.col("committed_offset") - 1).alias("offset"))
               .distinct())
-    # One row per (query, partition) of the log: checked, then broadcast, so
-    # the topic is probed without being shuffled; beyond the bound the
-    # planner's shuffled join takes over.
-    if wanted.limit(MAX_LOOKUPS + 1).count() <= MAX_LOOKUPS:
-        wanted = F.broadcast(wanted)
     last_done = (records.join(wanted, ["partition", "offset"])
                  .select("partition", F.col("offset").alias("_last"),
                          F.col("broker_ts").alias("_last_ts")))

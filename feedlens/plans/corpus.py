@@ -108,16 +108,15 @@ def top_users(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return top_users_of(corpus(spark, base), k)
 
 
-def _top_user_hours(rows: DataFrame, k: int) -> DataFrame:
-    top = top_users_of(rows, k).select("user")
-    # ``top`` holds at most k rows: a proven bound for the broadcast.
-    return (dated(rows).join(F.broadcast(top), "user", "left_semi")
-            .select("user", F.hour("posted_at").cast("int").alias("hour")))
-
-
 def user_hour_heatmap_of(rows: DataFrame, k: int = 10) -> DataFrame:
-    return (_top_user_hours(rows, k).groupBy("user", "hour")
-            .agg(F.count(F.lit(1)).alias("count")))
+    """Rows are counted per user and hour once; the top users follow from that."""
+    cells = (dated(rows).where(F.col("user").isNotNull())
+             .groupBy("user", F.hour("posted_at").cast("int").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("count")))
+    per_user = cells.groupBy("user").agg(F.sum("count").alias("n"))
+    top = top_k(per_user, k, [F.col("n").desc(), F.col("user")]).select("user")
+    # ``top`` holds at most k rows: a proven bound for the broadcast.
+    return cells.join(F.broadcast(top), "user", "left_semi")
 
 
 def user_hour_heatmap(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -132,8 +131,8 @@ def user_hour_pivot(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     every column exists even when no row falls in that hour.
     """
     hours = list(range(24))
-    wide = (_top_user_hours(corpus(spark, base), k)
-            .groupBy("user").pivot("hour", hours).count().na.fill(0))
+    wide = (user_hour_heatmap_of(corpus(spark, base), k)
+            .groupBy("user").pivot("hour", hours).sum("count").na.fill(0))
     return wide.select("user", *[F.col(str(h)).cast("long").alias(f"h{h:02d}")
                                  for h in hours])
 

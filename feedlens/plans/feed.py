@@ -184,28 +184,22 @@ def daily_feed_activity(spark: SparkSession, base: str,
                  F.count_distinct("user_id").alias("active_users")))
 
 
-# Largest set of flagged accounts that is broadcast to the records.
-MAX_BROADCAST_ACCOUNTS = 1_000_000
-
-
 def bot_share_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day: records, records by accounts the polled timeline flags as
     bots, and their share.
 
-    The flagged accounts are few next to the records: after a checked count
-    they are broadcast, so the records are not shuffled for the join (and the
-    hot bot account cannot skew it); beyond the bound the join is shuffled.
+    Records are counted per account and day first, so the account that writes
+    most of them reaches the join as one row per day.
     """
     bots = (timeline_statuses(spark, base).where(F.col("account.bot"))
             .select(F.col("account.id").alias("user_id")).distinct()
             .withColumn("_bot", F.lit(1)))
-    if bots.limit(MAX_BROADCAST_ACCOUNTS + 1).count() <= MAX_BROADCAST_ACCOUNTS:
-        bots = F.broadcast(bots)
     posts = parsed_posts(spark, base).where(F.col("event_ts").isNotNull())
-    flagged = posts.join(bots, "user_id", "left")
-    return (flagged.groupBy(utc_day(F.col("event_ts")).alias("day"))
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count("_bot").alias("bot_records"))
+    daily = (posts.groupBy("user_id", utc_day(F.col("event_ts")).alias("day"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    return (daily.join(bots, "user_id", "left").groupBy("day")
+            .agg(F.sum("n").alias("records"),
+                 F.coalesce(F.sum(F.col("n") * F.col("_bot")), F.lit(0)).alias("bot_records"))
             .withColumn("bot_share", F.col("bot_records") / F.col("records")))
 
 
@@ -322,17 +316,13 @@ def tag_pairs(tags: DataFrame) -> DataFrame:
 
     ``tags`` holds one row per record with a ``tags`` array of distinct names.
     The names are sorted once per record in their own pinned projection (a
-    lambda re-evaluates any expression it refers to for every element); the
-    pairs are then generated inside the record.
+    generator would sort again for every use); each name then meets those
+    after it as a stream of rows, so no row ever holds all pairs of a record.
     """
     ordered = tags.select(computed_once(F.array_sort("tags")).alias("_sorted"))
-    n = F.size("_sorted")
-    pairs = F.flatten(F.transform(
-        "_sorted",
-        lambda a, i: F.transform(
-            F.slice("_sorted", i + 2, F.greatest(n - i - 1, F.lit(0))),
-            lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
-    return ordered.select(F.inline(pairs))
+    firsts = ordered.select("_sorted", F.posexplode("_sorted").alias("_at", "tag_a"))
+    later = F.slice("_sorted", F.col("_at") + 2, F.size("_sorted"))
+    return firsts.select("tag_a", F.explode(later).alias("tag_b"))
 
 
 def hashtag_cooccurrence_of(posts: DataFrame) -> DataFrame:

@@ -35,24 +35,8 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A file written as one row group is read by one task however many cores
-    wait; for the CPU-heavy steps that follow (JSON decoding, text scoring) the
-    rows are then spread over the cores first. A large input already yields
-    at least one split per core and is returned untouched, so no large table
-    is ever shuffled by this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def feed_records(spark: SparkSession, base: str) -> DataFrame:
-    """The topic records; decoding each record's JSON is the heavy step."""
-    return spread_small_input(read_table(spark, base, FEED))
+    return read_table(spark, base, FEED)
 
 
 def timeline_statuses(spark: SparkSession, base: str) -> DataFrame:
@@ -60,8 +44,7 @@ def timeline_statuses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, base: str) -> DataFrame:
-    """The labelled corpus; tokenising and scoring its texts are the heavy steps."""
-    return spread_small_input(read_table(spark, base, CORPUS))
+    return read_table(spark, base, CORPUS)
 
 
 def corpus_with_row_id(spark: SparkSession, base: str) -> DataFrame:
@@ -70,10 +53,9 @@ def corpus_with_row_id(spark: SparkSession, base: str) -> DataFrame:
     Identical rows stay distinguishable, and the identity does not depend on
     how the scan is split into partitions, so seeded draws are reproducible.
     """
-    stored = read_table(spark, base, CORPUS).select(
+    return read_table(spark, base, CORPUS).select(
         "*", F.col("_metadata.file_path").alias("row_file"),
         F.col("_metadata.row_index").alias("row_index"))
-    return spread_small_input(stored)
 
 
 def archived_posts(spark: SparkSession, base: str) -> DataFrame:
