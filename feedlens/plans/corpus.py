@@ -115,8 +115,9 @@ def user_hour_heatmap_of(rows: DataFrame, k: int = 10) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("count")))
     per_user = cells.groupBy("user").agg(F.sum("count").alias("n"))
     top = top_k(per_user, k, [F.col("n").desc(), F.col("user")]).select("user")
-    # ``top`` holds at most k rows: a proven bound for the broadcast.
-    return cells.join(F.broadcast(top), "user", "left_semi")
+    # ``top`` holds at most k rows: a proven bound for the broadcast. A semi join would
+    # be moved below the counting, which would then run twice.
+    return cells.join(F.broadcast(top), "user")
 
 
 def user_hour_heatmap(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
