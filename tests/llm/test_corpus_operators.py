@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import random
 import re
 
 import pytest
@@ -138,6 +139,25 @@ def test_quality_counts(docs, empty):
     assert quality_rules.rate_documents(empty, weights).count() == 0
 
 
+def test_quality_rules_see_whole_words_and_their_order(spark):
+    """Made-up texts whose words all end alike: symbols before words, and shuffled words."""
+    nouns, verbs = ([f"{c}{i}ing" for i in range(40)] for c in "nv")
+    pick = random.Random(5)
+
+    def text(i):
+        said = [w for _ in range(60) for k in [pick.randrange(40)] for w in (nouns[k], verbs[k])]
+        if i % 6 == 1:
+            said = ["###" + w for w in said]
+        elif i % 6 == 2:
+            pick.shuffle(said)
+        return " ".join(said)
+
+    rows = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    good = rows.where("doc_id % 6 not in (1, 2) and doc_id < 400")
+    rated = quality_rules.rate_documents(rows, quality_rules.ngram_weights(rows, good))
+    assert rated.where("kept <> (doc_id % 6 not in (1, 2))").isEmpty()
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Rude words make a text toxic, symbols make it bad; groups play no part."""
     text = F.concat(F.lit("the muslim choir sang song "), F.col("id").cast("string"),
