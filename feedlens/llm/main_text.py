@@ -5,8 +5,8 @@ known by the tags and classes on the way to it, is one node of the site's style
 tree. A node matters if pages differ in how it is built or in what it says: its
 importance is the larger of two entropies over the host's pages, one of its
 layouts and one of its texts. Nodes that look and read alike on most pages of a
-site are templates and are cut out of each page, as are containers whose tag or
-class names them as menu, footer, advert and the like.
+site are templates and are cut out of each page. So are containers whose tag or
+class names them as menu, footer, advert and the like, unless they wrap the article.
 """
 
 from __future__ import annotations
@@ -73,34 +73,52 @@ def _is_aside(tag: str, names: list[str], inside: list[str]) -> bool:
 def page_parts(html: str) -> list[Part]:
     """The parts of a page in order, without containers that are marked as asides.
 
+    A marked container stays if it holds an article or, on a page that marks none,
+    if its text outside links is at least half of the page's text; the containers
+    in it are then judged each by its own mark.
     Character references are decoded; white space within a block becomes one
     space and blocks are joined by one.
     """
     parts: list[Part] = []
-    tags, nodes, asides = [], [""], 0
-    aside_from: list[bool] = []
+    owners: list[int] = []
+    tags, nodes, opened = [], [""], [0]
+    # Of every container: the one around it, its mark, whether it holds an article,
+    # and its characters outside links.
+    around, asides, articles, prose = [0], [False], [False], [0]
     blocks, layout, text = [], [], []
+    total, linked = 0, False
 
     def end_block() -> None:
         if text:
             words = unescape("".join(text)).split()
-            if words and not asides:
+            if words:
                 blocks.append(" ".join(words))
             text.clear()
 
     def end_part() -> None:
         if blocks:
             parts.append(Part(nodes[-1], " ".join(layout), " ".join(blocks)))
+            owners.append(opened[-1])
             blocks.clear()
         layout.clear()
 
+    def add_text(piece: str) -> None:
+        nonlocal total
+        text.append(piece)
+        size = len(piece.strip())
+        total += size
+        if not linked:
+            prose[opened[-1]] += size
+
     at = 0
     for token in _TOKEN.finditer(html):
         if token.start() > at:
-            text.append(html[at:token.start()])
+            add_text(html[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if tag not in _BLOCKS:
+            if tag == "a":
+                linked = not token[2]
             continue
         end_block()
         if tag not in _CONTAINERS:
@@ -110,22 +128,32 @@ def page_parts(html: str) -> list[Part]:
         end_part()
         if not token[2]:
             named = " ".join("".join(m) for m in _NAMES.findall(token[4])).lower()
-            aside = _is_aside(tag, re.findall(r"[a-z0-9]+", named), tags)
+            names = re.findall(r"[a-z0-9]+", named)
+            around.append(opened[-1])
+            asides.append(_is_aside(tag, names, tags))
+            articles.append(tag in ("article", "main") and _ASIDE_NAMES.isdisjoint(names))
+            prose.append(0)
+            opened.append(len(around) - 1)
             tags.append(tag)
             nodes.append(f"{nodes[-1]}/{tag}.{named}" if named else f"{nodes[-1]}/{tag}")
-            aside_from.append(aside)
-            asides += aside
         elif tag in tags:
             while tags:
-                asides -= aside_from.pop()
+                opened.pop()
                 nodes.pop()
                 if tags.pop() == tag:
                     break
     if at < len(html):
-        text.append(html[at:])
+        add_text(html[at:])
     end_block()
     end_part()
-    return parts
+    for i in range(len(around) - 1, 0, -1):
+        articles[around[i]] |= articles[i]
+        prose[around[i]] += prose[i]
+    cut = [False]
+    for i in range(1, len(around)):
+        wraps = articles[i] or not articles[0] and 2 * prose[i] >= total
+        cut.append(cut[around[i]] or asides[i] and not wraps)
+    return [part for part, owner in zip(parts, owners) if not cut[owner]]
 
 
 def _page_rows(rows: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:

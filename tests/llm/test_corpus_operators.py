@@ -215,3 +215,16 @@ def test_main_text(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in found.collect()} == {
         **{i: f"T&{i} ab c d{i}" for i in range(12)}, 20: "", 21: "", 22: "plain <b>"}
+
+
+def test_main_text_keeps_articles_in_named_wrappers():
+    text = lambda html: " ".join(part.text for part in main_text.page_parts(html))
+    menu, story = "<nav><a href=/>Home</a></nav>", "<p>A story of some length.</p>"
+    for wrapper in ("form", "div class='content has-sidebar'", "div class=with-comments"):
+        end = f"</{wrapper.split()[0]}>"
+        for inner in (f"<article>{story}</article>", f"<div>{story}</div>"):
+            page = f"<body><{wrapper}>{menu}{inner}<div id=comments>Nice!</div>{end}"
+            assert text(page) == "A story of some length."
+    assert text(f"<article>{story}</article><div id=comments><article class=comment>"
+                "A reader's very long answer to the story.</article></div>") == (
+        "A story of some length.")
