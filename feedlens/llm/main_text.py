@@ -5,13 +5,15 @@ known by the tags and classes on the way to it, is one node of the site's style
 tree. A node matters if pages differ in how it is built or in what it says: its
 importance is the larger of two entropies over the host's pages, one of its
 layouts and one of its texts. Nodes that look and read alike on most pages of a
-site are templates and are cut out of each page. So are containers whose tag or
+site are templates and are cut out of each page, inside articles as well; pages with
+the same article count as one, so that a copied article is no template. So are containers whose tag or
 class names them as menu, footer, advert and the like, unless they wrap the article.
 """
 
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -36,6 +38,8 @@ _TOKEN = re.compile(
     r"|(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+_ARTICLE = re.compile(r"/(?:article|main)\b")
+
 _CONTAINERS = frozenset("""body div section article main aside nav header footer form ul ol dl
 table figure details dialog fieldset menu""".split())
 _BLOCKS = _CONTAINERS | frozenset("""p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre
@@ -156,41 +160,50 @@ def page_parts(html: str) -> list[Part]:
     return [part for part, owner in zip(parts, owners) if not cut[owner]]
 
 
+def _article_hash(parts: list[Part]) -> int:
+    """Identity of a page's article: its text below article or main, else all text."""
+    texts = [part.text for part in parts if _ARTICLE.search(part.node)]
+    text = "\n".join(texts or [part.text for part in parts])
+    digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
+
+
 def _page_rows(rows: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """``row, page_id, url, host, place, node, layout, text`` of every part."""
+    """``row, page_id, url, host, article, place, node, layout, text`` of every part."""
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"//([^/?#]*)", 1)), F.lit(""))
     rows = rows.select(F.monotonically_increasing_id().alias("row"),
                        F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"),
                        host.alias("host"), F.col(html_col).cast("string").alias("html"))
 
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
-        owners, found = [], []
+        owners, articles, found = [], [], []
         for i, html in enumerate(batch.column("html").to_pylist()):
             parts = page_parts(html or "") or [Part("", "", "")]
             owners += [i] * len(parts)
+            articles += [_article_hash(parts)] * len(parts)
             found += [(place, *part) for place, part in enumerate(parts)]
         table = batch.drop_columns(["html"]).take(pa.array(owners, pa.int64()))
         place, node, layout, text = zip(*found) if found else ((), (), (), ())
         return pa.RecordBatch.from_arrays(
-            [*table.columns, pa.array(place, pa.int32()),
+            [*table.columns, pa.array(articles, pa.int64()), pa.array(place, pa.int32()),
              *[pa.array(x, pa.string()) for x in (node, layout, text)]],
-            [*table.schema.names, "place", "node", "layout", "text"])
+            [*table.schema.names, "article", "place", "node", "layout", "text"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
-    return map_slices(rows, split, f"row long, page_id {kind}, url string, host string, place int,"
-                                   " node string, layout string, text string")
+    return map_slices(rows, split, f"row long, page_id {kind}, url string, host string,"
+                                   " article long, place int, node string, layout string, text string")
 
 
 def template_nodes(parts: DataFrame) -> DataFrame:
     """``host, node`` of the style tree's nodes of low importance.
 
-    Counts of equal texts and of equal layouts are summed per node; entropies are
-    relative to that of pages that all differ.
+    Counts of equal texts and of equal layouts are summed per node, each once for
+    every distinct article; entropies are relative to that of pages that all differ.
     """
-    # What the markup calls the article stays, even where a site repeats pages.
-    counted = (parts.where(~F.col("node").rlike(r"/(article|main)\b") & (F.col("node") != ""))
-               .groupBy("host", "node", F.xxhash64("text").alias("text"),
-                        F.xxhash64("layout").alias("layout")).count().checkpoint())
+    counted = (parts.where(F.col("node") != "")
+               .select("host", "node", "article", F.xxhash64("text").alias("text"),
+                       F.xxhash64("layout").alias("layout")).distinct()
+               .groupBy("host", "node", "text", "layout").count().checkpoint())
 
     def importance(form: str) -> DataFrame:
         total = F.sum("count")
@@ -219,7 +232,7 @@ def extract_main_text(rows: DataFrame, id_col: str = "page_id", url_col: str = "
     kept = F.when(F.col("template").isNull() & (F.col("text") != ""),
                   F.struct("place", "text"))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(kept)), lambda p: p["text"]), " ")
-    return (parts.drop("layout")
+    return (parts.drop("layout", "article")
             .join(templates.withColumn("template", F.lit(True)), ["host", "node"], "left")
             .groupBy("row", "page_id", "url").agg(text.alias("text"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

@@ -228,3 +228,14 @@ def test_main_text_keeps_articles_in_named_wrappers():
     assert text(f"<article>{story}</article><div id=comments><article class=comment>"
                 "A reader's very long answer to the story.</article></div>") == (
         "A story of some length.")
+
+
+def test_main_text_cuts_repeated_notices_inside_articles(spark):
+    page = "<article><p>Story {0}<div><p>Read our other stories</div><section><p>End {0}</section>"
+    rows = [(i, "http://h/x", page.format(i)) for i in range(12)]
+    rows += [(i, "http://copies/x", page.format("again")) for i in range(20, 32)]
+    found = main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {
+        **{i: f"Story {i} End {i}" for i in range(12)},
+        **{i: "Story again Read our other stories End again" for i in range(20, 32)}}
