@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -73,6 +73,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, purpose: str = "steps") -> DataFrame:
+    """``df`` written to a table of its own below the shared root and read back.
+
+    Cuts the lineage like a checkpoint. Unlike one, it also drops what the optimizer
+    derived about the columns, which in long loops grows with every step.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) under ``base``."""
