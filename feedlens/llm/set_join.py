@@ -9,10 +9,10 @@ never have to be formed:
   inverted lists with its first quarter only. Of two linked sets the smaller one
   must meet the other within its first seventh. A list none of whose sets is in
   that first block of positions is skipped as a whole.
-* Each list has a pivot, and its other members are compared with that first. A
-  member highly similar to its pivot takes over the pivot's answers: both are in
-  one component, and so is all that either links with. Only members left outside
-  are compared with further sets of the list.
+* A member highly similar to the pivot of its list takes over the pivot's answers:
+  both are in one component, and so is all that either links with. Members left
+  outside are compared further, in large groups by their differences from the
+  group's centre alone (:mod:`feedlens.llm.similar_sets`).
 * A set has a parity map: bit i tells whether an odd number of its hashes fall
   into slot i. Two maps differ in no more bits than the sets do in members, which
   rules out most pairs before any set is moved.
@@ -30,12 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.config import shared_root
-from feedlens.llm.hashing import mixed, shingles
+from feedlens.config import saved
+from feedlens.llm.hashing import shingles
+from feedlens.llm.similar_sets import (BROADCAST_ROWS, SetGraph, Similarity, fingerprint,
+                                        label_rows)
 from feedlens.llm.tables import documents, map_slices
-from feedlens.operators.graph import connected_components
 
 WIDTH = 5
+NEAR = Similarity(3, 4)
 
 #: Shingles ordered by frequency; all others count as rare.
 FREQUENT = 1 << 18
@@ -48,15 +50,6 @@ PARITY_BITS = 2048
 WIDE_BITS = 32768
 WIDE_SIZE = 1500
 
-#: Lists of documents to fetch are broadcast up to this length.
-BROADCAST_ROWS = 500_000
-
-
-def _fingerprint(found: np.ndarray) -> int:
-    """64-bit fingerprint of a set of shingle hashes."""
-    total = np.add.reduce(mixed(found ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)
-    return int(mixed(np.array([total + np.uint64(len(found))]))[0].astype(np.int64))
-
 
 def _parity(found: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     """Parity map of a set, as 64-bit words."""
@@ -94,7 +87,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                 found = [shingles(t or "", width) for t in part.column(1).to_pylist()]
                 seen.extend(found)
                 none = [None] * len(found)
-                yield rows(part.column(0), [_fingerprint(f) for f in found],
+                yield rows(part.column(0), [fingerprint(f) for f in found],
                            [len(f) for f in found], [_parity(f) for f in found],
                            [_parity(f, WIDE_BITS) if len(f) >= WIDE_SIZE else None
                             for f in found], none, none)
@@ -134,7 +127,7 @@ def _postings(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFrame:
                 ordered = found
             kept = size - -(-3 * size // 4) + 1
             tokens.append(ordered[:kept])
-            nodes.append(np.full(kept, _fingerprint(found)))
+            nodes.append(np.full(kept, fingerprint(found)))
             early.append(np.arange(kept) <= size - -(-6 * size // 7))
         none = np.zeros(0, np.int64)
         return pa.RecordBatch.from_arrays(
@@ -145,57 +138,6 @@ def _postings(docs: DataFrame, frequent: np.ndarray, width: int) -> DataFrame:
     return map_slices(docs, prefix, "token long, node long, early boolean")
 
 
-def _linked(size_a: str, size_b: str, shared: F.Column) -> F.Column:
-    """Whether sets of these sizes with this overlap reach a Jaccard index of 0.75."""
-    return 7 * shared >= 3 * (F.col(size_a) + F.col(size_b))
-
-
-def _overlaps(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``pairs`` (columns ``a``, ``b``) with the size of their sets' intersection.
-
-    The sets are computed again from one document of each node.
-    """
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(wanted, "node").select("node", "doc_id").checkpoint()
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-
-    def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shingles(t or "", width) for t in batch.column("text").to_pylist()]
-        keep = [i for i, (f, n) in enumerate(zip(found, batch.column("node").to_pylist()))
-                if _fingerprint(f) == n]
-        return pa.RecordBatch.from_arrays(
-            [batch.column("node").take(pa.array(keep, pa.int64())),
-             pa.array([found[i].view(np.int64) for i in keep], pa.list_(pa.int64()))],
-            ["node", "tokens"])
-
-    known = map_slices(docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]))
-                       .select("node", "text"), sets, "node long, tokens array<long>")
-    side = lambda name: known.select(F.col("node").alias(name), F.col("tokens").alias(f"{name}_set"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .withColumn("shared", F.size(F.array_intersect("a_set", "b_set")).cast("long"))
-            .drop("a_set", "b_set"))
-
-
-def _pivots(postings: DataFrame) -> DataFrame:
-    """``a`` (pivot), ``b`` (member), ``early`` for every pair that shares a list.
-
-    The pivot is the smallest node among those in the list's first block.
-    """
-    pivot = F.min(F.when(F.col("early"), F.col("node")))
-    lists = (postings.groupBy("token")
-             .agg(pivot.alias("a"), F.min("node").alias("low"), F.max("node").alias("high"))
-             .where("a is not null and low < high").select("token", "a"))
-    return (postings.join(lists, "token").where("node <> a")
-            .groupBy("a", F.col("node").alias("b")).agg(F.max("early").alias("early")))
-
-
-def _with_sizes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``pairs`` with the sizes of ``a`` and ``b``."""
-    size = lambda name: nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"))
-    return pairs.join(size("a"), "a").join(size("b"), "b")
-
-
 def _with_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Adds ``bound``, which the overlap of ``a`` and ``b`` does not exceed by their
     parity maps."""
@@ -212,33 +154,6 @@ def _with_bound(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .drop("a_parity", "b_parity", "a_wide", "b_wide"))
 
 
-def _apart(pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """``pairs`` with the components of ``a`` and ``b``."""
-    side = lambda name: component.select(F.col("id").alias(name),
-                                         F.col("component").alias(f"{name}_component"))
-    return pairs.join(side("a"), "a").join(side("b"), "b")
-
-
-def _rest(pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """``a, b`` of the members of one list that may still link.
-
-    Members already in their pivot's component have their answer; only the others
-    are paired, with each other and with the former.
-    """
-    member = _apart(pairs, component).select(
-        F.col("a").alias("pivot"), "b", "b_size", "early", "b_component",
-        F.col("a_component").alias("home"))
-    outside = member.where("b_component <> home").select(
-        "pivot", F.col("b").alias("a"), F.col("b_size").alias("a_size"),
-        F.col("early").alias("a_early"), F.col("b_component").alias("a_component"))
-    return (outside.join(member, "pivot")
-            .where((F.col("a_component") != F.col("b_component"))
-                   & (F.col("a_early") | F.col("early"))
-                   & _linked("a_size", "b_size", F.least("a_size", "b_size"))
-                   & ((F.col("b_component") == F.col("home")) | (F.col("a") < F.col("b"))))
-            .select("a", "b", "a_size", "b_size").distinct())
-
-
 def near_duplicates(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every row of ``docs``.
@@ -249,50 +164,21 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     ``component_id`` is the smallest id among the rows a text is linked with,
     itself included. Repeated rows and ids keep one result row each.
     """
-    spark = docs.sparkSession
-    shared_root(spark)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    read = _sets(docs, width).checkpoint()
+    read = saved(_sets(docs, width))
     rows = read.where("node is not null").select("doc_id", "node", "size", "parity", "wide")
     often = (read.where("node is null").select(F.explode(F.arrays_zip("tokens", "counts")).alias("t"))
              .groupBy("t.tokens").agg(F.sum("t.counts").alias("count"))
              .orderBy(F.desc("count"), "tokens").limit(FREQUENT).toPandas())
     frequent = often["tokens"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
-    nodes = (rows.where("size > 0").groupBy("node")
+    nodes = saved(rows.where("size > 0").groupBy("node")
              .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"),
-                  F.first("parity").alias("parity"), F.first("wide").alias("wide")).checkpoint())
-    pairs = _with_sizes(_pivots(_postings(docs, frequent, width)), nodes).checkpoint()
-    members = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-    likely = lambda found: (
-        _with_bound(found.where(_linked("a_size", "b_size", F.least("a_size", "b_size"))), nodes)
-        .where(_linked("a_size", "b_size", F.col("bound"))))
-    possible = likely(pairs).checkpoint()
-
-    def links(found: DataFrame) -> DataFrame:
-        """Those of ``found`` that link, by comparing the sets themselves."""
-        compared = _overlaps(found.select("a", "b", "a_size", "b_size"), docs, nodes, width)
-        return compared.where(_linked("a_size", "b_size", F.col("shared"))).select(
-            F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-
-    # Every member is first compared with the closest of its pivots only.
-    closest = possible.groupBy("b").agg(
-        F.max_by(F.struct("a", "a_size", "b_size"),
-                 F.struct(F.col("bound") - F.greatest("a_size", "b_size"), "a")).alias("pair"))
-    linked = links(closest.select("b", "pair.*"))
-    component = connected_components(spark, members, linked).checkpoint()
-    for candidates in (lambda: possible,
-                       lambda: likely(_rest(pairs, component))):
-        apart = _apart(candidates(), component).where("a_component <> b_component").checkpoint()
-        if not apart.isEmpty():
-            linked = linked.union(links(apart))
-            component = connected_components(spark, members, linked).checkpoint()
-    found = nodes.join(component.withColumnRenamed("id", "node"), "node", "left").select(
-        "node", "doc_id", F.coalesce("component", "node").alias("component")).checkpoint()
-    smallest = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = found.join(smallest, "component").select("node", "component_id")
-    return rows.join(named, "node", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"))
+                  F.first("parity").alias("parity"), F.first("wide").alias("wide")))
+    graph = SetGraph(docs, nodes.select("node", "doc_id", "size"), width, NEAR,
+                     lambda pairs: _with_bound(pairs, nodes).where(
+                         NEAR.linked("a_size", "b_size", F.col("bound"))))
+    component = graph.components(_postings(docs, frequent, width))
+    return label_rows(rows, nodes, component)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
@@ -301,8 +187,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id",
     as they were. Rows that share an id stay if one of them does."""
     found = near_duplicates(docs, id_col=id_col, text_col=text_col)
     stays = F.max(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    dropped = (found.groupBy("doc_id").agg(stays.alias("stays"))
-               .where("not stays").select("doc_id").checkpoint())
+    dropped = saved(found.groupBy("doc_id").agg(stays.alias("stays"))
+               .where("not stays").select("doc_id"))
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
     return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti")
