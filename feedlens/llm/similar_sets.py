@@ -96,9 +96,7 @@ class SetGraph:
         if groups.isEmpty():
             return self._component
         member = saved(member.join(groups, "pivot"))
-        large = saved(member.where(F.col("members") > SMALL_GROUP)
-                 .select(F.col("home").alias("group"), F.col("b").alias("node"))
-                 .distinct())
+        large = saved(_merged_groups(member.where(F.col("members") > SMALL_GROUP)))
         self._confirm(saved(self.likely(_outside_pairs(
             member.where(F.col("members") <= SMALL_GROUP), self.near))))
         while not large.isEmpty():
@@ -289,6 +287,17 @@ def _pivots(postings: DataFrame) -> DataFrame:
             .groupBy("a", F.col("node").alias("b")).agg(F.max("early").alias("early")))
 
 
+def _merged_groups(member: DataFrame) -> DataFrame:
+    """``group, node`` of the members of large groups, without one group for each pivot.
+
+    A pivot that is itself a member of other groups takes the first of their components
+    as its group, so the many lists of a group of near copies become one group.
+    """
+    above = member.groupBy(F.col("b").alias("pivot")).agg(F.min("home").alias("above"))
+    return (member.join(above, "pivot", "left")
+            .select(F.least("home", "above").alias("group"), F.col("b").alias("node")).distinct())
+
+
 def _outside_pairs(member: DataFrame, near: Similarity) -> DataFrame:
     """``a, b`` of the members of one pivot that may still link.
 
