@@ -80,7 +80,7 @@ def saved(df: DataFrame, purpose: str = "steps") -> DataFrame:
     derived about the columns, which in long loops grows with every step.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
