@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.config import new_work_dir, shared_root
+from feedlens.config import new_work_dir, saved, shared_root
 from feedlens.llm.tables import pages
 
 VERSION = "WARC/1.0\r\n"
@@ -27,7 +27,8 @@ _ID = "urn:page:"
 #: Shorter payloads are stored again instead of referring to an equal one.
 MIN_REVISIT_BYTES = 100
 
-#: Lists of pieces to fetch are broadcast up to this length.
+#: Lists of repeated payloads and of pieces to fetch are broadcast up to these lengths.
+BROADCAST_PAYLOADS = 500_000
 BROADCAST_PIECES = 500_000
 
 
@@ -37,25 +38,31 @@ def write_warc(rows: DataFrame, path: str, id_col: str = "page_id", url_col: str
 
     Of equal payloads of at least ``MIN_REVISIT_BYTES``, the row with the smallest
     id is stored as a response; the others become revisit records that name it
-    and hold no payload. A null payload is empty, a null url has no header, and
-    rows repeated with the same id and payload are all responses.
+    and hold no payload. A null payload is empty, a null url has no header, rows
+    repeated with the same id and payload are all responses, an empty table gives
+    archives without records, and other columns of ``rows`` are not stored.
     """
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit(""))
-    stored = (rows.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"),
+    stored = (rows.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                           payload.alias("payload"))
               .withColumn("digest", F.sha2("payload", 256)))
-    first = (stored.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
-             .groupBy("digest").agg(F.min("id").alias("first")))
-    stored = stored.join(first, "digest", "left")
+    # Only ids and digests are shuffled to find the repeated payloads.
+    repeated = saved(stored.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
+                     .groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("rows"))
+                     .where("rows > 1").select("digest", "first"), "warc-repeated")
+    if repeated.count() <= BROADCAST_PAYLOADS:
+        repeated = F.broadcast(repeated)
+    stored = stored.join(repeated, "digest", "left")
     revisit = F.coalesce(F.col("id") != F.col("first"), F.col("first").isNotNull())
+    # A version line within the headers would end the record before it.
+    url = F.regexp_replace(F.regexp_replace("url", r"[\r\n]+", "%0A"), r"WARC/1\.0$", "WARC%2F1.0")
     header = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
     body = F.when(revisit, "").otherwise(F.col("payload"))
     record = F.concat(
         F.lit(VERSION + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         header("WARC-Record-ID", F.concat(F.lit(f"<{_ID}"), F.coalesce(
             F.col("id").cast("string"), F.lit("")), F.lit(">"))),
-        F.coalesce(header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "%0A")),
-                   F.lit("")),
+        F.coalesce(header("WARC-Target-URI", url), F.lit("")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(revisit, header("WARC-Refers-To", F.concat(
             F.lit(f"<{_ID}"), F.col("first").cast("string"), F.lit(">")))).otherwise(""),
@@ -66,11 +73,15 @@ def write_warc(rows: DataFrame, path: str, id_col: str = "page_id", url_col: str
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """The pieces between version lines, numbered in the order of each split."""
-    return spark.read.option("lineSep", VERSION).text(path).select(
+    """The pieces between version lines, numbered in the order of each split.
+
+    They are stored: another scan of the archives could be split differently, on a cluster
+    that has grown in between, and number them anew.
+    """
+    return saved(spark.read.option("lineSep", VERSION).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("piece"), "value")
+        F.monotonically_increasing_id().alias("piece"), "value"), "warc-pieces")
 
 
 def _content(value: str) -> F.Column:
