@@ -13,6 +13,7 @@ class names them as menu, footer, advert and the like, unless they wrap the arti
 from __future__ import annotations
 
 import re
+from collections import Counter
 from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
@@ -31,14 +32,17 @@ MIN_IMPORTANCE = 0.2
 #: Template lists up to this length are broadcast; longer ones are joined.
 BROADCAST_NODES = 200_000
 
+# An attribute value may hold ">" only in quotes, and a quote matters only after "=".
 _TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*>"
-    r"|(script|style|head|template|noscript|svg|iframe|select|textarea|button)\b"
-    r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>)", re.I | re.S)
+    r"|(/?)([a-z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
-_ARTICLE = re.compile(r"/(?:article|main)\b")
+#: Elements whose content is no text of the page. Those of the first line hold no tags:
+#: without an end tag they run to the end of the page; the others then hide nothing.
+_RAW = frozenset("script style title textarea iframe".split())
+_HIDDEN = _RAW | frozenset("template noscript svg select button".split())
+_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in _HIDDEN}
 
 _CONTAINERS = frozenset("""body div section article main aside nav header footer form ul ol dl
 table figure details dialog fieldset menu""".split())
@@ -46,6 +50,12 @@ _BLOCKS = _CONTAINERS | frozenset("""p h1 h2 h3 h4 h5 h6 li dt dd tr td th capti
 address figcaption summary legend hr br option tbody thead tfoot""".split())
 _CONTENT = frozenset("body main article".split())
 
+#: Words that name a part of the layout. Inside an article, a name such as "related-posts"
+#: marks an aside, but "related-work" has a word of its own and names a part of the text.
+_LAYOUT_NAMES = frozenset("""area bar body block box button buttons container content entry feed form
+group has head heading icon icons inner item items js lead left link links list main module more
+panel post posts right row section slot stories story text title top unit with wrap wrapper""".split())
+
 #: Tags and parts of class names that mark a container as no part of an article.
 _ASIDE_TAGS = frozenset("nav aside footer header form menu dialog".split())
 _ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment
@@ -55,25 +65,36 @@ sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 
 
 class Part(NamedTuple):
-    """Text of one container, up to the next container: its place in the style
-    tree, the tags of its blocks, and the text."""
+    """Text of one container, up to the next container: its place in the style tree,
+    whether that is in an article, the tags of its blocks, and the text."""
 
-    node: str
+    node: int
+    article: bool
     layout: str
     text: str
 
 
-def _is_aside(tag: str, names: list[str], inside: list[str]) -> bool:
+def _is_aside(tag: str, names: list[str], in_article: bool, in_main: bool) -> bool:
     if tag in _CONTENT:
         return False
-    if not _ASIDE_NAMES.isdisjoint(names):
+    marks = _ASIDE_NAMES.intersection(names)
+    if marks and in_main:
+        others = (n for n in names if n not in marks and n not in _LAYOUT_NAMES)
+        marks = not any(len(n) > 2 and n.isalpha() for n in others)
+    if marks:
         return True
     # An article's own header holds its title.
     if tag == "header" or "header" in names:
-        return "article" not in inside
+        return not in_article
     return tag in _ASIDE_TAGS
 
 
+def _child(node: int, tag: str, named: str) -> int:
+    """The node of the style tree below ``node`` for a container of this tag and names."""
+    text = f"{node}/{tag}.{named}".encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(text, digest_size=8).digest(), "big", signed=True)
+
+
 def page_parts(html: str) -> list[Part]:
     """The parts of a page in order, without containers that are marked as asides.
 
@@ -85,7 +106,7 @@ def page_parts(html: str) -> list[Part]:
     """
     parts: list[Part] = []
     owners: list[int] = []
-    tags, nodes, opened = [], [""], [0]
+    tags, nodes, opened, open_tags = [], [0], [0], Counter()
     # Of every container: the one around it, its mark, whether it holds an article,
     # and its characters outside links.
     around, asides, articles, prose = [0], [False], [False], [0]
@@ -101,7 +122,8 @@ def page_parts(html: str) -> list[Part]:
 
     def end_part() -> None:
         if blocks:
-            parts.append(Part(nodes[-1], " ".join(layout), " ".join(blocks)))
+            parts.append(Part(nodes[-1], open_tags["article"] + open_tags["main"] > 0,
+                              " ".join(layout), " ".join(blocks)))
             owners.append(opened[-1])
             blocks.clear()
         layout.clear()
@@ -114,38 +136,49 @@ def page_parts(html: str) -> list[Part]:
         if not linked:
             prose[opened[-1]] += size
 
-    at = 0
-    for token in _TOKEN.finditer(html):
+    at, never_ended = 0, set()
+    while token := _TOKEN.search(html, at):
         if token.start() > at:
             add_text(html[at:token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token[2] or "").lower()
+        if tag in _HIDDEN and not token[1] and tag not in never_ended:
+            if tag in _RAW or not token[3].endswith("/"):
+                end = _ENDS[tag].search(html, at)
+                if end or tag in _RAW:
+                    at = end.end() if end else len(html)
+                else:
+                    never_ended.add(tag)
+            continue
         if tag not in _BLOCKS:
             if tag == "a":
-                linked = not token[2]
+                linked = not token[1]
             continue
         end_block()
         if tag not in _CONTAINERS:
-            if not token[2]:
+            if not token[1]:
                 layout.append(tag)
             continue
         end_part()
-        if not token[2]:
-            named = " ".join("".join(m) for m in _NAMES.findall(token[4])).lower()
+        if not token[1]:
+            named = " ".join("".join(m) for m in _NAMES.findall(token[3])).lower()
             names = re.findall(r"[a-z0-9]+", named)
             around.append(opened[-1])
-            asides.append(_is_aside(tag, names, tags))
+            in_article = open_tags["article"] > 0
+            asides.append(_is_aside(tag, names, in_article, in_article or open_tags["main"] > 0))
             articles.append(tag in ("article", "main") and _ASIDE_NAMES.isdisjoint(names))
             prose.append(0)
             opened.append(len(around) - 1)
             tags.append(tag)
-            nodes.append(f"{nodes[-1]}/{tag}.{named}" if named else f"{nodes[-1]}/{tag}")
-        elif tag in tags:
-            while tags:
+            open_tags[tag] += 1
+            nodes.append(_child(nodes[-1], tag, named))
+        elif open_tags[tag]:
+            closed = ""
+            while closed != tag:
                 opened.pop()
                 nodes.pop()
-                if tags.pop() == tag:
-                    break
+                closed = tags.pop()
+                open_tags[closed] -= 1
     if at < len(html):
         add_text(html[at:])
     end_block()
@@ -162,7 +195,7 @@ def page_parts(html: str) -> list[Part]:
 
 def _article_hash(parts: list[Part]) -> int:
     """Identity of a page's article: its text below article or main, else all text."""
-    texts = [part.text for part in parts if _ARTICLE.search(part.node)]
+    texts = [part.text for part in parts if part.article]
     text = "\n".join(texts or [part.text for part in parts])
     digest = blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest()
     return int.from_bytes(digest, "big", signed=True)
@@ -178,20 +211,20 @@ def _page_rows(rows: DataFrame, id_col: str, url_col: str, html_col: str) -> Dat
     def split(batch: pa.RecordBatch) -> pa.RecordBatch:
         owners, articles, found = [], [], []
         for i, html in enumerate(batch.column("html").to_pylist()):
-            parts = page_parts(html or "") or [Part("", "", "")]
+            parts = page_parts(html or "") or [Part(0, False, "", "")]
             owners += [i] * len(parts)
             articles += [_article_hash(parts)] * len(parts)
-            found += [(place, *part) for place, part in enumerate(parts)]
+            found += [(place, part.node, part.layout, part.text) for place, part in enumerate(parts)]
         table = batch.drop_columns(["html"]).take(pa.array(owners, pa.int64()))
         place, node, layout, text = zip(*found) if found else ((), (), (), ())
         return pa.RecordBatch.from_arrays(
             [*table.columns, pa.array(articles, pa.int64()), pa.array(place, pa.int32()),
-             *[pa.array(x, pa.string()) for x in (node, layout, text)]],
+             pa.array(node, pa.int64()), pa.array(layout, pa.string()), pa.array(text, pa.string())],
             [*table.schema.names, "article", "place", "node", "layout", "text"])
 
     kind = rows.schema["page_id"].dataType.simpleString()
     return map_slices(rows, split, f"row long, page_id {kind}, url string, host string,"
-                                   " article long, place int, node string, layout string, text string")
+                                   " article long, place int, node long, layout string, text string")
 
 
 def template_nodes(parts: DataFrame) -> DataFrame:
@@ -200,7 +233,7 @@ def template_nodes(parts: DataFrame) -> DataFrame:
     Counts of equal texts and of equal layouts are summed per node, each once for
     every distinct article; entropies are relative to that of pages that all differ.
     """
-    counted = (parts.where(F.col("node") != "")
+    counted = (parts.where(F.col("node") != 0)
                .select("host", "node", "article", F.xxhash64("text").alias("text"),
                        F.xxhash64("layout").alias("layout")).distinct()
                .groupBy("host", "node", "text", "layout").count().checkpoint())
