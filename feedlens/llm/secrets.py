@@ -84,7 +84,12 @@ def random_spans(text: str, ratio: np.ndarray,
     """Spans of random-looking strings that overlap none of ``known``."""
     found = [m.span() for m in _CANDIDATE.finditer(text) if len(set(m[0])) >= LEAST_CHARACTERS]
     if known:
-        found = [(a, b) for a, b in found if all(b <= s or e <= a for s, _, e in known)]
+        # Both lists run through the text in order. Spans of several kinds may overlap each
+        # other, so a candidate is free if none that starts before its end reaches into it.
+        starts = np.array([s for s, _, _ in known])
+        reach = np.maximum.accumulate([e for _, _, e in known])
+        before = np.searchsorted(starts, [b for _, b in found])
+        found = [span for span, n in zip(found, before) if not n or reach[n - 1] <= span[0]]
     if not found:
         return []
     data = np.frombuffer("\n".join([text[a:b] for a, b in found]).encode(), np.uint8)
