@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import DateType, StructField, StructType
 
-from feedlens.config import new_work_dir
+from feedlens.config import new_work_dir, saved
 from feedlens.functions.time import utc_day
 from feedlens.operators import posts as ops
+from feedlens.operators.intervals import in_ranges, join_ranges, ranges_of
 from feedlens.plans.commits import restart_plan_of
 from feedlens.schemas import ARCHIVE_SCHEMA
 from feedlens.sources.tables import archived_posts, commit_log, feed_records
@@ -156,6 +157,64 @@ def archive_duplicate_report(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+EPOCH = ("src_partition", "epoch_id")
+
+
+def logged_epochs(commits: DataFrame, query: str = ARCHIVE_QUERY) -> DataFrame:
+    """``src_partition, epoch_id, committed, ranges`` of every micro-batch in the log."""
+    log = commits.where(F.col("query_name") == query)
+    committed = log.groupBy(*EPOCH).agg(F.max(F.col("status") == "committed").alias("committed"))
+    return committed.join(ranges_of(log, EPOCH, "start_offset", "end_offset"), list(EPOCH))
+
+
+def missing_records(records: DataFrame, commits: DataFrame, archive: DataFrame,
+                    query: str = ARCHIVE_QUERY) -> DataFrame:
+    """Keyword records that a committed micro-batch read and the archive lacks, in archive
+    layout, each once with the first such ``epoch_id``."""
+    lost = (topic_keyword_rows(records).join(archive.select(*KEY), list(KEY), "left_anti"))
+    epochs = logged_epochs(commits, query).where("committed").drop("committed")
+    first = (join_ranges(lost.select(*KEY), "src_offset", epochs, ["src_partition"])
+             .groupBy(*KEY).agg(F.min("epoch_id").alias("epoch_id")))
+    return lost.join(first, list(KEY))
+
+
+def archive_completeness_audit(spark: SparkSession, base: str,
+                               repair_table: str | None = None) -> DataFrame:
+    """Per micro-batch of the archive query: what it read against what the archive holds.
+
+    ``expected`` keyword records lie in its offset ranges, ``missing`` ones of them in no
+    archive row. It ``stored`` so many distinct offsets, in ``repeated`` rows more; those
+    outside its ranges or without the keyword are ``stray``. The missing records of
+    committed micro-batches are written to ``repair_table`` (default: a new table below the
+    shared folder), partitioned by epoch, ready to be appended to the archive.
+    """
+    records, archive = feed_records(spark, base), archived_posts(spark, base)
+    commits = commit_log(spark, base)
+    append_resumed(missing_records(records, commits, archive),
+                   repair_table or new_work_dir(spark, "archive_repair"))
+
+    # The topic is decoded once for both sides of the comparison.
+    topic = saved(ops.parse_records(records).select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
+        ops.content_has().alias("keyword")).distinct())
+    epochs = saved(logged_epochs(commits))
+    held = archive.groupBy(*KEY).agg(F.lit(True).alias("held"))
+    read = (join_ranges(topic.where("keyword").join(held, list(KEY), "left"), "src_offset",
+                        epochs.drop("committed"), ["src_partition"])
+            .groupBy(*EPOCH).agg(F.count(F.lit(1)).alias("expected"),
+                                 F.count(F.when(F.col("held").isNull(), 1)).alias("missing")))
+    rows = archive.groupBy(*EPOCH, "src_offset").agg(F.count(F.lit(1)).alias("rows"))
+    stray = ~in_ranges(F.col("src_offset"), F.col("ranges")) | ~F.coalesce("keyword", F.lit(True))
+    stored = (rows.join(epochs, list(EPOCH)).join(topic, list(KEY), "left")
+              .groupBy(*EPOCH).agg(F.count(F.lit(1)).alias("stored"),
+                                   (F.sum("rows") - F.count(F.lit(1))).alias("repeated"),
+                                   F.count(F.when(stray, 1)).alias("stray")))
+    counts = ("expected", "missing", "stored", "repeated", "stray")
+    return (epochs.join(read, list(EPOCH), "left").join(stored, list(EPOCH), "left")
+            .select(*EPOCH, "committed", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                           for c in counts]))
+
+
 def export_by_day(archive: DataFrame, folder: str) -> None:
     """Write the archive one folder per UTC day of the post (``day=...``).
 
@@ -193,4 +252,5 @@ REPORTS = (
     "archive_merge_prior",
     "archive_resume_after_stop",
     "archive_duplicate_report",
+    "archive_completeness_audit",
 )

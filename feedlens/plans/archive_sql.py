@@ -134,6 +134,58 @@ LEFT JOIN feed_messages f ON f."partition" = t."partition"
                          AND f."offset" = c.committed_offset - 1
 """
 
+ARCHIVE_COMPLETENESS_AUDIT = POSTS + """,
+epochs AS (
+  SELECT src_partition, epoch_id, bool_or(status = 'committed') AS committed
+  FROM stream_commits WHERE query_name = 'keyword_archive' GROUP BY ALL),
+ranges AS (
+  SELECT DISTINCT src_partition, epoch_id, start_offset, end_offset
+  FROM stream_commits WHERE query_name = 'keyword_archive'),
+topic AS (SELECT DISTINCT "partition" AS src_partition, "offset" AS src_offset, is_kw FROM posts),
+held AS (SELECT DISTINCT src_partition, src_offset FROM archived_posts),
+read AS (
+  SELECT DISTINCT r.src_partition, r.epoch_id, t.src_offset, h.src_offset IS NULL AS lost
+  FROM ranges r JOIN topic t ON t.src_partition = r.src_partition AND t.is_kw
+       AND t.src_offset >= r.start_offset AND t.src_offset < r.end_offset
+  LEFT JOIN held h ON h.src_partition = t.src_partition AND h.src_offset = t.src_offset),
+stored AS (
+  SELECT a.src_partition, a.epoch_id, a.src_offset, count(*) AS copies,
+         any_value(t.is_kw) AS is_kw,
+         EXISTS (SELECT 1 FROM ranges r WHERE r.src_partition = a.src_partition
+                 AND r.epoch_id = a.epoch_id AND a.src_offset >= r.start_offset
+                 AND a.src_offset < r.end_offset) AS inside
+  FROM archived_posts a LEFT JOIN topic t USING (src_partition, src_offset)
+  GROUP BY a.src_partition, a.epoch_id, a.src_offset)
+SELECT e.src_partition, e.epoch_id, e.committed,
+       (SELECT count(*) FROM read r WHERE r.src_partition = e.src_partition
+        AND r.epoch_id = e.epoch_id) AS expected,
+       (SELECT count(*) FROM read r WHERE r.src_partition = e.src_partition
+        AND r.epoch_id = e.epoch_id AND r.lost) AS missing,
+       count(s.src_offset) AS stored,
+       coalesce(sum(s.copies), 0)::BIGINT - count(s.src_offset) AS repeated,
+       count(*) FILTER (WHERE s.src_offset IS NOT NULL
+                        AND (NOT s.inside OR NOT coalesce(s.is_kw, true))) AS stray
+FROM epochs e LEFT JOIN stored s USING (src_partition, epoch_id)
+GROUP BY e.src_partition, e.epoch_id, e.committed
+"""
+
+CONSUMER_LAG_BY_TIME = POSTS + """,
+reached AS (
+  SELECT c.query_name, max(p.event_ts) - INTERVAL 1 HOUR AS watermark
+  FROM stream_commits c JOIN posts p ON p."partition" = c.src_partition AND p.is_kw
+       AND p."offset" >= c.start_offset AND p."offset" < c.end_offset
+  WHERE c.status = 'committed' GROUP BY ALL),
+newest AS (SELECT max(event_ts) AS t FROM posts),
+hours AS (SELECT DISTINCT date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end
+          FROM posts WHERE is_kw AND event_ts IS NOT NULL)
+SELECT q.query_name, r.watermark, n.t AS newest_event_time,
+       (epoch_us(n.t) - epoch_us(r.watermark)) / 1e6 AS lag_seconds,
+       (SELECT count(*) FROM hours h WHERE h.window_end <= n.t - INTERVAL 1 HOUR
+        AND coalesce(h.window_end > r.watermark, true)) AS stalled_windows
+FROM (SELECT DISTINCT query_name FROM stream_commits) q
+LEFT JOIN reached r USING (query_name) CROSS JOIN newest n
+"""
+
 SQL = {
     "archive_export_by_day": ARCHIVE_EXPORT_BY_DAY,
     "archive_merge_prior": ARCHIVE_MERGE_PRIOR,
@@ -142,4 +194,6 @@ SQL = {
     "stream_commit_gaps": STREAM_COMMIT_GAPS,
     "restart_plan": RESTART_PLAN,
     "consumer_lag_by_partition": CONSUMER_LAG_BY_PARTITION,
+    "archive_completeness_audit": ARCHIVE_COMPLETENESS_AUDIT,
+    "consumer_lag_by_time": CONSUMER_LAG_BY_TIME,
 }

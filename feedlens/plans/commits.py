@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.config import saved
+from feedlens.functions.time import hour_start
+from feedlens.operators import posts as ops
+from feedlens.operators.intervals import join_ranges, ranges_of
 from feedlens.operators.sequence import with_previous
 from feedlens.sources.tables import commit_log, feed_records
 
@@ -130,9 +134,43 @@ def consumer_lag_by_partition(spark: SparkSession, base: str) -> DataFrame:
         lag_seconds.alias("lag_seconds"))
 
 
+def consumer_lag_by_time(spark: SparkSession, base: str, lateness_hours: int = 1) -> DataFrame:
+    """How far each query's event-time watermark trails the newest event of the topic.
+
+    The watermark is the newest keyword post in a committed offset range of the query,
+    less the lateness allowance. A window is stalled if it holds a keyword post and would
+    be closed had the query read the whole topic, but is still open. Repeated log rows
+    give the same ranges and change nothing.
+    """
+    allowance = F.expr(f"INTERVAL {lateness_hours} HOURS")
+    posts = saved(ops.parse_records(feed_records(spark, base)).where("event_ts is not null").select(
+        F.col("partition").alias("src_partition"), "offset", "event_ts",
+        ops.content_has().alias("keyword")))
+    log = commit_log(spark, base)
+    ranges = ranges_of(log.where(F.col("status") == "committed"),
+                       ["query_name", "src_partition", "epoch_id"], "start_offset", "end_offset")
+    reached = (join_ranges(posts.where("keyword"), "offset", ranges, ["src_partition"])
+               .groupBy("query_name").agg((F.max("event_ts") - allowance).alias("watermark")))
+    newest = posts.agg(F.max("event_ts").alias("newest_event_time"))
+    queries = (log.select("query_name").distinct().join(reached, "query_name", "left")
+               .withColumn("newest_event_time", newest.scalar()))
+
+    hours = posts.where("keyword").select(hour_start(F.col("event_ts")).alias("hour")).distinct()
+    end = F.col("hour") + F.expr("INTERVAL 1 HOUR")
+    open_until = F.coalesce(end > F.col("watermark"), F.lit(True))
+    stalled = (with_each_query(hours, log.select("query_name").distinct()).join(queries, "query_name")
+               .where(open_until & (end <= F.col("newest_event_time") - allowance))
+               .groupBy("query_name").agg(F.count(F.lit(1)).alias("stalled_windows")))
+    lag = (F.unix_micros("newest_event_time") - F.unix_micros("watermark")) / F.lit(1e6)
+    return queries.join(stalled, "query_name", "left").select(
+        "query_name", "watermark", "newest_event_time", lag.alias("lag_seconds"),
+        F.coalesce("stalled_windows", F.lit(0)).cast("long").alias("stalled_windows"))
+
+
 # The reports of this module, by name.
 REPORTS = (
     "stream_commit_gaps",
     "consumer_lag_by_partition",
     "restart_plan",
+    "consumer_lag_by_time",
 )
