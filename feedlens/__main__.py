@@ -18,7 +18,9 @@ shown instead of written.
 from __future__ import annotations
 
 import argparse
+import json
 import sys
+from pathlib import Path
 
 from feedlens.config import build_session
 from feedlens.plans.catalog import reports
@@ -50,11 +52,16 @@ def _stream(args) -> None:
         records = file_records(spark, args.folder, max_files_per_trigger=args.max_files)
     common = dict(available_now=args.available_now, processing_time=args.trigger)
     root, cp = args.sink_root.rstrip("/"), args.checkpoint_root
+    writers = jobs.NO_WRITERS
+    if args.jdbc:
+        properties = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
+        writers = jobs.jdbc_writers(args.jdbc, properties)
     if args.job == "live":
         started = jobs.start_live_aggregates(records, root, cp, history=args.history,
-                                             **common)
+                                             writers=writers, console=args.console, **common)
     elif args.job == "archive":
-        started = [jobs.start_keyword_archive(records, f"{root}/archive", cp, **common)]
+        started = [jobs.start_keyword_archive(records, f"{root}/archive", cp, writers=writers,
+                                              **common)]
     elif args.job == "closed":
         started = [jobs.start_closed_counts(records, f"{root}/closed_counts", cp, **common)]
     elif args.job == "scoring":
@@ -62,7 +69,7 @@ def _stream(args) -> None:
         if not args.model:
             raise SystemExit("stream scoring needs --model (a saved sentiment model)")
         started = [jobs.start_live_scoring(records, load_model(args.model),
-                                           f"{root}/scores", cp, **common)]
+                                           f"{root}/scores", cp, writers=writers, **common)]
     else:
         started = [jobs.start_validation_router(records, f"{root}/quarantine",
                                                 f"{root}/posts", cp, **common)]
@@ -104,6 +111,10 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--trigger", default=None)
     st.add_argument("--available-now", action="store_true")
     st.add_argument("--history", action="store_true")
+    st.add_argument("--console", action="store_true", help="also print each result (live)")
+    st.add_argument("--jdbc", help="database URL; tables there replace the folder tables"
+                                   " (live, archive, scoring)")
+    st.add_argument("--jdbc-properties", help="JSON file with the connection's user, driver, ...")
     st.add_argument("--max-offsets", type=int)
     st.add_argument("--max-files", type=int)
     lc = sub.add_parser("load-corpus")

@@ -12,6 +12,7 @@ by path, so scoring jobs (batch and streaming) never retrain.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -36,9 +37,11 @@ def tokenizer(input_col: str = "text", output_col: str = "words") -> SQLTransfor
         statement=f"SELECT *, {tokens_sql(input_col)} AS `{output_col}` FROM __THIS__")
 
 
-def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
-                        text_col: str = "text", label_col: str = "label") -> PipelineModel:
-    """Fit tokens -> term counts -> logistic regression on ``train``.
+def fit_sentiment_models(train: DataFrame, reg_params: Sequence[float],
+                         vocab_size: int = VOCAB_SIZE, text_col: str = "text",
+                         label_col: str = "label") -> list[PipelineModel]:
+    """Fit tokens -> term counts -> logistic regression on ``train``, once for each L2
+    regularisation strength, over one vocabulary.
 
     The vocabulary (at most ``vocab_size`` terms, a proven bound) is the only
     thing brought to the driver, as any count-vector model does. The training
@@ -55,10 +58,16 @@ def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
         lr = LogisticRegression(featuresCol="features", labelCol=label_col,
                                 maxIter=MAX_ITER, regParam=0.0, elasticNetParam=0.0,
                                 tol=TOLERANCE, family="binomial")
-        classifier = lr.fit(features)
+        classifiers = lr.fit(features, [{lr.regParam: float(r)} for r in reg_params])
     finally:
         features.unpersist()
-    return PipelineModel(stages=[tok, vectorizer, classifier])
+    return [PipelineModel(stages=[tok, vectorizer, c]) for c in classifiers]
+
+
+def fit_sentiment_model(train: DataFrame, vocab_size: int = VOCAB_SIZE,
+                        text_col: str = "text", label_col: str = "label") -> PipelineModel:
+    """The model without regularisation."""
+    return fit_sentiment_models(train, [0.0], vocab_size, text_col, label_col)[0]
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.plans import archive, commits, corpus, feed, live, sentiment, statuses
+from feedlens.plans import archive, commits, corpus, feed, live, sentiment, statuses, topics
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ Report = Callable[[SparkSession, str], DataFrame]
 def reports() -> dict[str, Report]:
     """Every report of a base folder, by name."""
     out: dict[str, Report] = {}
-    for module in (feed, corpus, statuses, archive, commits, sentiment):
+    for module in (feed, corpus, statuses, archive, commits, sentiment, topics):
         for name in getattr(module, "REPORTS", ()):
             out[name] = getattr(module, name)
     out.update({
@@ -25,5 +25,6 @@ def reports() -> dict[str, Report]:
         "closed_hourly_counts": live.closed_hourly_counts,
         "archive_keyword_posts": live.archive_keyword_posts,
         "live_sentiment_scoring": live.live_sentiment_scoring,
+        "full_stack_replay": live.full_stack_replay,
     })
     return out

@@ -10,19 +10,43 @@ the same name, whatever the micro-batch boundaries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.config import is_folder, new_work_dir, path_exists, table_path
+from feedlens.functions.time import hour_start
+from feedlens.operators.posts import parse_records
 from feedlens.plans.sentiment import trained_model
+from feedlens.plans.statuses import message_columns
+from feedlens.schemas import FEED_SCHEMA, STATUS_SCHEMA
 from feedlens.sources.feed import file_records, table_folder_and_glob
-from feedlens.sources.tables import FEED
+from feedlens.sources.tables import FEED, STATUSES
 from feedlens.streaming import jobs
-from feedlens.streaming.runner import run_until_caught_up
+from feedlens.streaming.publish import folder_topic_writer, start_publisher
+from feedlens.streaming.runner import await_queries, run_until_caught_up
 from feedlens.streaming.sinks import epoch_append_writer, read_snapshot
 
 ARCHIVE_COLUMNS = ("src_partition", "src_offset", "user_id", "content", "posted_at",
                    "favourites", "reblogs", "hashtags")
 
 
+REPLAY_COLUMNS = ("window_start timestamp, published bigint, counted bigint, archived bigint,"
+                  " scored bigint")
+
+
+def table_stream(spark: SparkSession, base: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream of its files."""
+    table = table_path(base, name)
+    folder, glob = (table, None) if is_folder(spark, table) else table_folder_and_glob(table)
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def topic_stream(spark: SparkSession, base: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic table as a stream, whether it is stored as one file or a folder."""
@@ -105,6 +129,50 @@ def live_sentiment_scoring(spark: SparkSession, base: str) -> DataFrame:
         "partition int, offset bigint, user_id string, event_ts timestamp, prediction int")
 
 
+def full_stack_replay(spark: SparkSession, base: str, work: str | None = None,
+                      writers: jobs.Writers = jobs.NO_WRITERS,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The whole stack over the polled timeline, reconciled hour by hour.
+
+    The statuses are published to a topic as a stream; counts, mean lengths, archive and
+    scores each read that topic as a named query with a checkpoint of its own. Run again
+    with the same ``work`` folder, every query continues where it stopped. ``writers``
+    replace the folder tables as sinks; what they take is not in the folder tables read here.
+    """
+    work = work or new_work_dir(spark, "full_stack_replay")
+    topic, checkpoints = f"{work}/topic", f"{work}/checkpoints"
+    statuses = table_stream(spark, base, STATUSES, STATUS_SCHEMA, max_files_per_trigger)
+    await_queries(spark, [start_publisher(statuses.select(*message_columns()), "publisher",
+                                          checkpoints, folder_topic_writer(topic),
+                                          available_now=True)])
+    if not path_exists(spark, topic):
+        return spark.createDataFrame([], REPLAY_COLUMNS)
+    records = file_records(spark, topic, max_files_per_trigger=max_files_per_trigger)
+    common = {"available_now": True, "writers": writers}
+    await_queries(spark, [
+        *jobs.start_live_aggregates(records, work, checkpoints, **common),
+        jobs.start_keyword_archive(records, f"{work}/archive", checkpoints, **common),
+        jobs.start_live_scoring(records, trained_model(spark, base), f"{work}/scores",
+                                checkpoints, **common)])
+
+    def per_hour(rows: DataFrame, time: str, name: str) -> DataFrame:
+        return (rows.where(F.col(time).isNotNull())
+                .groupBy(hour_start(F.col(time)).alias("window_start"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    hours = per_hour(parse_records(spark.read.schema(FEED_SCHEMA).parquet(topic)), "event_ts", "published")
+    counted = read_snapshot(spark, f"{work}/window_counts", jobs.WINDOW_COUNTS_SINK).select(
+        "window_start", F.col("count").alias("counted"))
+    archived = per_hour(_read_appended(spark, f"{work}/archive", ("posted_at",),
+                                       "posted_at timestamp"), "posted_at", "archived")
+    scored = per_hour(_read_appended(spark, f"{work}/scores", ("event_ts",),
+                                     "event_ts timestamp"), "event_ts", "scored")
+    for sink in (counted, archived, scored):
+        hours = hours.join(sink, "window_start", "left")
+    return hours.select("window_start", "published", *[
+        F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("counted", "archived", "scored")])
+
+
 def _read_appended(spark: SparkSession, path: str, columns, ddl: str) -> DataFrame:
     """An epoch-partitioned sink table with its declared columns; empty if no
     epoch wrote a row."""

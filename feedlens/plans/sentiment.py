@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.config import path_exists, table_path
+from feedlens.config import path_exists, saved, table_path
 from feedlens.functions.text import normalised_tags, scored_text
 from feedlens.functions.time import hour_start
 from feedlens.operators import posts as ops
@@ -73,6 +73,39 @@ def sentiment_train_evaluate(spark: SparkSession, base: str) -> DataFrame:
                       F.avg(F.when(is_test, hit)).alias("accuracy"))
 
 
+def sentiment_tune_model(spark: SparkSession, base: str,
+                         reg_params: tuple[float, ...] = (0.0, 0.001, 0.01, 0.1),
+                         folds: int = 3, seed: int = 42,
+                         model_path: str | None = None) -> DataFrame:
+    """Cross-validated accuracy of the model at each L2 regularisation strength.
+
+    Folds are drawn by text, so copies of a text never train the model that predicts
+    them; vocabulary and weights come from the other folds alone. The best strength (the
+    larger one of equals) is refitted on all labelled rows and saved at ``model_path``
+    (default: beside the untuned model).
+    """
+    rows = (corpus(spark, base).where(F.col("target").isNotNull() & F.col("text").isNotNull())
+            .select("text", (F.col("target") == 4).cast("int").alias("label"),
+                    F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(folds)).alias("fold")))
+    rows, total, hits = saved(rows), 0, [0] * len(reg_params)
+    for fold in range(folds):
+        inside = F.col("fold") == fold
+        models = model_ops.fit_sentiment_models(rows.where(~inside), reg_params)
+        for i, model in enumerate(models):
+            count, hit = model_ops.predict(model, rows.where(inside)).agg(
+                F.count(F.lit(1)), F.count(F.when(F.col("prediction") == F.col("label"), 1))).first()
+            hits[i] += hit
+        total += count
+    best = max(range(len(reg_params)), key=lambda i: (hits[i], reg_params[i]))
+    path = model_path or f"{model_ops.model_location(spark, table_path(base, CORPUS))}-tuned"
+    if total and not path_exists(spark, path):
+        model_ops.save_model(model_ops.fit_sentiment_models(rows, [reg_params[best]])[0], path)
+    return spark.createDataFrame(
+        [(float(r), total, hits[i] / total if total else None, i == best)
+         for i, r in enumerate(reg_params)],
+        "reg_param double, n_rows bigint, accuracy double, best boolean")
+
+
 def sentiment_score_corpus(spark: SparkSession, base: str) -> DataFrame:
     """Every corpus row with a text, scored (training rows included)."""
     rows = corpus(spark, base).where(F.col("text").isNotNull()).select("ids", "text")
@@ -153,6 +186,7 @@ def sentiment_model_top_terms(spark: SparkSession, base: str, k: int = 20) -> Da
 # The reports of this module, by name.
 REPORTS = (
     "sentiment_train_evaluate",
+    "sentiment_tune_model",
     "sentiment_score_corpus",
     "hourly_sentiment_share",
     "sentiment_by_feed_hashtag",

@@ -9,6 +9,8 @@ functions attach the idempotent sinks and start named queries.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,10 @@ from feedlens.plans.feed import avg_post_length_of, hourly_keyword_counts_of
 from feedlens.plans.sentiment import scored_posts
 from feedlens.schemas import AVG_LENGTH_SINK, WINDOW_COUNTS_SINK
 from feedlens.streaming.runner import start_query
-from feedlens.streaming.sinks import BatchWriter, epoch_append_writer, snapshot_writer
+from feedlens.streaming.sinks import (
+    BatchWriter, epoch_append_writer, jdbc_epoch_append_writer, jdbc_snapshot_writer,
+    snapshot_writer, with_console,
+)
 
 HOURLY_QUERY = "hourly_counts"
 AVG_LENGTH_QUERY = "avg_length"
@@ -32,6 +37,10 @@ SCORING_QUERY = "live_sentiment"
 ROUTER_QUERY = "validation_router"
 DEDUP_QUERY = "deduplicated_posts"
 
+# Where the named queries write instead of their folder tables.
+Writers = Mapping[str, BatchWriter]
+NO_WRITERS: Writers = {}
+
 
 # --- stream transforms ------------------------------------------------------
 
@@ -127,24 +136,51 @@ def validation_router(quarantine_path: str, parsed_path: str) -> BatchWriter:
     return route
 
 
+def jdbc_writers(url: str, properties: dict[str, str], prefix: str = "") -> Writers:
+    """Database tables as sinks: counts and lengths as snapshots, archive and scores appended.
+
+    Tags are stored as JSON text, as databases lack a common array type.
+    """
+    position = ("src_partition", "src_offset")
+    archive = jdbc_epoch_append_writer(url, f"{prefix}archive", properties, position)
+    return {
+        HOURLY_QUERY: jdbc_snapshot_writer(url, f"{prefix}window_counts", properties,
+                                           WINDOW_COUNTS_SINK),
+        AVG_LENGTH_QUERY: jdbc_snapshot_writer(url, f"{prefix}avg_post_length", properties,
+                                               AVG_LENGTH_SINK, keep=drop_null_users),
+        ARCHIVE_QUERY: lambda batch, epoch_id: archive(
+            batch.withColumn("hashtags", F.to_json("hashtags")), epoch_id),
+        SCORING_QUERY: jdbc_epoch_append_writer(url, f"{prefix}scores", properties,
+                                                ("partition", "offset")),
+    }
+
+
 # --- starting the jobs ---------------------------------------------------------
 
 def start_live_aggregates(records: DataFrame, sink_root: str, checkpoint_root: str,
                           history: bool = False, available_now: bool = False,
-                          processing_time: str | None = None) -> list[StreamingQuery]:
+                          processing_time: str | None = None, writers: Writers = NO_WRITERS,
+                          console: bool = False) -> list[StreamingQuery]:
     """The two live aggregates as two named complete-mode queries.
 
     With ``history`` every snapshot is appended per micro-batch instead of
-    replacing the table.
+    replacing the table; with ``console`` it is printed as well.
     """
     suffix = "_history" if history else ""
+
+    def writer(name: str, default: BatchWriter) -> BatchWriter:
+        chosen = writers.get(name, default)
+        return with_console(chosen, name) if console else chosen
+
     hourly = start_query(hourly_counts_stream(records), HOURLY_QUERY + suffix,
                          checkpoint_root,
-                         window_counts_writer(f"{sink_root}/window_counts{suffix}", history),
+                         writer(HOURLY_QUERY, window_counts_writer(
+                             f"{sink_root}/window_counts{suffix}", history)),
                          "complete", processing_time, available_now)
     means = start_query(avg_length_stream(records), AVG_LENGTH_QUERY + suffix,
                         checkpoint_root,
-                        avg_length_writer(f"{sink_root}/avg_post_length{suffix}", history),
+                        writer(AVG_LENGTH_QUERY, avg_length_writer(
+                            f"{sink_root}/avg_post_length{suffix}", history)),
                         "complete", processing_time, available_now)
     return [hourly, means]
 
@@ -158,19 +194,20 @@ def start_closed_counts(records: DataFrame, sink_path: str, checkpoint_root: str
 
 
 def start_keyword_archive(records: DataFrame, sink_path: str, checkpoint_root: str,
-                          available_now: bool = False,
-                          processing_time: str | None = None) -> StreamingQuery:
+                          available_now: bool = False, processing_time: str | None = None,
+                          writers: Writers = NO_WRITERS) -> StreamingQuery:
     return start_query(archive_stream(records), ARCHIVE_QUERY, checkpoint_root,
-                       epoch_append_writer(sink_path), "append", processing_time,
+                       writers.get(ARCHIVE_QUERY, epoch_append_writer(sink_path)), "append", processing_time,
                        available_now)
 
 
 def start_live_scoring(records: DataFrame, model: PipelineModel, sink_path: str,
                        checkpoint_root: str, available_now: bool = False,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None,
+                       writers: Writers = NO_WRITERS) -> StreamingQuery:
     """Score keyword records with a model loaded once, before the query starts."""
     return start_query(scoring_stream(records, model), SCORING_QUERY, checkpoint_root,
-                       epoch_append_writer(sink_path), "append", processing_time,
+                       writers.get(SCORING_QUERY, epoch_append_writer(sink_path)), "append", processing_time,
                        available_now)
 
 

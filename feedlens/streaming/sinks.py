@@ -85,6 +85,19 @@ def epoch_append_writer(path: str, schema: StructType | None = None,
     return write
 
 
+def with_console(writer: BatchWriter, name: str, rows: int = 20) -> BatchWriter:
+    """``writer``, which also prints the first ``rows`` rows of every result it writes."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            writer(batch, epoch_id)
+            print(f"{name}, micro-batch {epoch_id}")
+            batch.show(rows, truncate=False)
+        finally:
+            batch.unpersist()
+    return write
+
+
 def jdbc_snapshot_writer(url: str, table: str, properties: dict[str, str],
                          schema: StructType | None = None,
                          keep: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:

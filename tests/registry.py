@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedlens.plans import archive, commits, corpus, feed, live, sentiment, statuses
+from feedlens.plans import archive, commits, corpus, feed, live, sentiment, statuses, topics
 
 ALIASES = {
     "avg_post_length_by_user": feed.avg_post_length,
@@ -12,7 +12,7 @@ ALIASES = {
 def report(name: str):
     if name in ALIASES:
         return ALIASES[name]
-    for module in (feed, live, corpus, statuses, archive, commits, sentiment):
+    for module in (feed, live, corpus, statuses, archive, commits, sentiment, topics):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
