@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.config import new_work_dir, saved, shared_root
+from feedlens.config import new_work_dir, saved
 from feedlens.llm.tables import pages
 
 VERSION = "WARC/1.0\r\n"
@@ -97,7 +97,7 @@ def candidates(scan: DataFrame) -> DataFrame:
     within the piece.
     """
     field = lambda name: F.regexp_extract("head", rf"(?im)^{name}: *([^\r\n]*)", 1)
-    pieces = (scan.withColumn("head", F.substring_index("value", _BREAK, 1))
+    pieces = saved(scan.withColumn("head", F.substring_index("value", _BREAK, 1))
               .select("file", "split", "piece", "value",
                       F.octet_length("value").cast("long").alias("bytes"),
                       F.octet_length("head").alias("head_bytes"),
@@ -108,7 +108,7 @@ def candidates(scan: DataFrame) -> DataFrame:
               .withColumn("whole", F.col("head_bytes") + len(_BREAK) + F.col("length")
                           <= F.col("bytes"))
               .withColumn("digest", F.when(F.col("whole"), F.sha2(_content("value"), 256)))
-              .drop("value").checkpoint())
+              .drop("value"))
     # Pieces follow each other without gaps, within a split and from split to split.
     step = F.col("bytes") + len(VERSION)
     before = lambda keys, order: F.coalesce(F.sum("step").over(
@@ -130,13 +130,13 @@ def reachable(links: DataFrame) -> DataFrame:
     by_place = Window.partitionBy("file", "split").orderBy("start")
     joined = F.lag("next").over(by_place).eqNullSafe(F.col("start"))
     links = links.withColumn("run", F.sum(F.when(joined, 0).otherwise(1)).over(by_place))
-    links = links.checkpoint()
+    links = saved(links)
     run = ["file", "split", "run"]
     exits = links.groupBy(*run).agg(F.max_by("next", "start").alias("exit"))
-    entries = (exits.select("file", F.col("exit").alias("start"))
+    entries = saved(exits.select("file", F.col("exit").alias("start"))
                .unionByName(exits.select("file", F.lit(0).cast("long").alias("start")))
                .distinct().join(links, ["file", "start"]).join(exits, run)
-               .select(*run, "start", F.col("exit").alias("jump")).checkpoint())
+               .select(*run, "start", F.col("exit").alias("jump")))
     reached = entries.where("start = 0").select("file", "start")
     jumps = entries.select("file", "start", "jump").where("jump is not null")
     count = 0
@@ -144,11 +144,11 @@ def reachable(links: DataFrame) -> DataFrame:
         count = found
         further = reached.join(jumps, ["file", "start"]).select(
             "file", F.col("jump").alias("start"))
-        reached = reached.union(further).distinct().join(
-            entries.select("file", "start"), ["file", "start"]).checkpoint()
+        reached = saved(reached.union(further).distinct().join(
+            entries.select("file", "start"), ["file", "start"]))
         onward = jumps.select("file", F.col("start").alias("jump"), F.col("jump").alias("to"))
-        jumps = (jumps.join(onward, ["file", "jump"])
-                 .select("file", "start", F.col("to").alias("jump")).checkpoint())
+        jumps = saved(jumps.join(onward, ["file", "jump"])
+                 .select("file", "start", F.col("to").alias("jump")))
     first = (reached.join(entries, ["file", "start"]).groupBy(*run)
              .agg(F.min("start").alias("first")))
     return links.join(first, run).where("start >= first").drop("run", "first")
@@ -165,10 +165,10 @@ def payloads(scan: DataFrame, records: DataFrame, links: DataFrame) -> DataFrame
                            F.col("next").alias("until"), "head_bytes", "length", "whole")
     inside = (F.col("start") > F.col("since")) & (F.col("start") < F.col("until"))
     kept = ["owner", "head_bytes", "length", "start", "piece"]
-    parts = (owner.withColumn("start", F.col("since")).withColumn("piece", F.col("owner"))
+    parts = saved(owner.withColumn("start", F.col("since")).withColumn("piece", F.col("owner"))
              .select(*kept)
              .union(owner.where(~F.col("whole")).join(links.select("file", "start", "piece"), "file")
-                    .where(inside).select(*kept)).checkpoint())
+                    .where(inside).select(*kept)))
     if parts.count() <= BROADCAST_PIECES:
         parts = F.broadcast(parts)
     joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("start", "value"))),
@@ -184,10 +184,9 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = False) -> Dat
     Columns: ``file, start, type, record_id, refers_to, length, digest`` (SHA-256
     of the stored content) and, if asked for, ``payload`` as bytes.
     """
-    shared_root(spark)
     scan = _scan(spark, path)
-    links = candidates(scan).checkpoint()
-    records = reachable(links).checkpoint()
+    links = saved(candidates(scan))
+    records = saved(reachable(links))
     cut = payloads(scan, records.where(~F.col("whole")), links)
     cut = cut.select("piece", F.sha2("payload", 256).alias("cut_digest"))
     columns = ["file", "start", "type", "record_id", "refers_to", "length", "digest"]
