@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ VOCABULARY = 20_000
 LEAST_CHARACTERS = 3
 TOPIC_TERMS = 10
 
+#: Share of the records that each step of the topic model learns from.
+STEP_SHARE = 0.2
+#: The larger, the less the first steps count; the default suits thousands of steps.
+FIRST_STEPS = 10.0
+
 
 def plain_words(html: Column) -> Column:
     """Lower-case runs of letters, digits and ``_`` of a post, without markup."""
@@ -31,13 +36,16 @@ def plain_words(html: Column) -> Column:
 
 
 def topic_vocabulary(records: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The most frequent terms that several records share, but not most of them.
+    """The most frequent terms that several records share, but not most of them, without
+    English function words.
 
     At most ``size`` terms are brought to the driver.
     """
     half = records.count() / 2
+    function_words = StopWordsRemover.loadDefaultStopWords("english")
     shared = term_stats(records).where((F.col("df") >= 2) & (F.col("df") <= half)
-                                       & (F.char_length("term") >= LEAST_CHARACTERS))
+                                       & (F.char_length("term") >= LEAST_CHARACTERS)
+                                       & ~F.col("term").isin(function_words))
     return [r["term"] for r in top_terms(shared.drop("df"), size).orderBy("term_index").collect()]
 
 
@@ -60,7 +68,8 @@ def archive_topics(spark: SparkSession, base: str, topics: int = 10, seed: int =
                                                           outputCol="features")
         features = saved(vectorizer.transform(records).drop("words").withColumn(
             "usable", F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, b: a + b) > 0))
-        model = LDA(k=topics, seed=seed, maxIter=30).fit(features.where("usable"))
+        model = LDA(k=topics, seed=seed, maxIter=40, subsamplingRate=STEP_SHARE,
+                    learningOffset=FIRST_STEPS).fit(features.where("usable"))
         for row in model.describeTopics(TOPIC_TERMS).collect():
             terms[row["topic"]] = [vocabulary[i] for i in row["termIndices"]]
         weights = vector_to_array("topicDistribution")
