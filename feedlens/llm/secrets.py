@@ -53,23 +53,24 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _transitions(strings: Iterable[str]) -> np.ndarray:
+def transitions(strings: Iterable[str]) -> np.ndarray:
     """Counts of neighbouring characters within the strings."""
     data = np.frombuffer("\n".join(["", *strings, ""]).encode("ascii", "replace"), np.uint8)
     pairs = np.bincount(data[:-1].astype(np.int64) * 128 + data[1:], minlength=128 * 128)
     return pairs.reshape(128, 128).astype(float)
 
 
-def train_markov(random: Iterable[str], ordinary: Iterable[str]) -> np.ndarray:
-    """Log-likelihood ratio of each character transition, random over ordinary.
+def train_markov(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each character transition, random over ordinary, from
+    their counts in strings of both kinds.
 
     Transitions seen rarely or never count as likely as the character they lead
     to: all alike for random strings, by its frequency for ordinary ones.
     """
     letters = np.frombuffer(_ALPHABET, np.uint8)
 
-    def model(strings: Iterable[str], even: bool) -> np.ndarray:
-        counts = _transitions(strings)[np.ix_(letters, letters)]
+    def model(pairs: np.ndarray, even: bool) -> np.ndarray:
+        counts = pairs[np.ix_(letters, letters)]
         single = np.ones(len(letters)) if even else counts.sum(axis=0) + 1
         counts += 20 * single / single.sum()
         return np.log(counts / counts.sum(axis=1, keepdims=True))
@@ -100,24 +101,42 @@ def random_spans(text: str, ratio: np.ndarray,
     return [(a, 3, b) for (a, b), m in zip(found, mean) if m > THRESHOLD]
 
 
+def labelled_strings(text: str) -> tuple[list[str], list[str]]:
+    """Random strings of a text, by the patterns, and ordinary ones beside those matches."""
+    random, beside, end = [], [], 0
+    for start, _, stop in pattern_spans(text):
+        random.append(re.split(r"[:=\s\"']+", text[start:stop])[-1])
+        beside.append(text[end:start])
+        end = max(end, stop)
+    return random, _ORDINARY.findall(" ".join([*beside, text[end:]]))
+
+
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """Train on the strings of at most ``TRAIN_ROWS`` documents.
 
     What the patterns match is labelled random; words and identifiers beside
-    those matches are labelled ordinary.
+    those matches are labelled ordinary. Transitions are counted in the tasks, so the
+    driver gets two tables of counts whatever the length of the texts.
     """
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        pairs = [labelled_strings(text) for text in batch.column(0).to_pylist()]
+        counts = np.stack([transitions(s for found in side for s in found)
+                           for side in (zip(*pairs) if pairs else ((), ()))])
+        side, before, after = np.nonzero(counts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column.astype(np.int64)) for column in
+             (side, before, after, counts[side, before, after])],
+            ["side", "before", "after", "n"])
+
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     chosen = (rows.select("doc_id").where("doc_id is not null").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS))
-    random, ordinary = [], []
-    for text in (rows.where("text is not null").join(F.broadcast(chosen), "doc_id")
-                 .limit(2 * TRAIN_ROWS).toPandas()["text"].sort_values()):
-        spans = pattern_spans(text)
-        random += [re.split(r"[:=\s\"']+", text[s:e])[-1] for s, _, e in spans]
-        for s, _, e in reversed(spans):
-            text = text[:s] + " " + text[e:]
-        ordinary += _ORDINARY.findall(text)
-    return train_markov(random, ordinary)
+    texts = rows.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text")
+    counted = (map_slices(texts, count, "side long, before long, after long, n long")
+               .groupBy("side", "before", "after").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros((2, 128, 128))
+    counts[counted["side"], counted["before"], counted["after"]] = counted["n"]
+    return train_markov(*counts)
 
 
 def find_secrets(docs: DataFrame, ratio: np.ndarray, id_col: str = "doc_id",

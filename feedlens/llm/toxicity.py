@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.config import saved
 from feedlens.llm.hashing import LETTERS, HashedText
 from feedlens.llm.tables import documents, held_out, labels
 
@@ -73,33 +74,37 @@ def swap_identities(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TER
     return regex.sub(pattern, lambda m: following[m[0].lower()], text, flags=regex.I)
 
 
-def _select(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Buckets whose share of toxic texts differs most from the overall share."""
-    seen, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for row, label in zip(rows, toxic):
-        seen[row] += 1
-        bad[row] += label
-    rate = toxic.mean()
-    surprise = np.abs(bad - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
+def select_features(seen: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
+    """Buckets whose share of toxic texts differs most from the overall share ``rate``.
+
+    ``seen`` and ``toxic`` hold, per bucket, how many texts and toxic texts have it.
+    """
+    surprise = np.abs(toxic - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
     best = np.argsort(-surprise, kind="stable")[:FEATURES]
     return best[surprise[best] >= MIN_SURPRISE]
 
 
-def fit(texts: list[str | None], toxic: list[int], rounds: int = 300,
-        swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
-    """Fit the model. With labels of one kind only, every score is their share."""
+def fit(chosen: np.ndarray, found: list[list[int]], swapped: list[list[int] | None],
+        toxic: list[int], rounds: int = 300, swap_penalty: float = SWAP_PENALTY) -> ToxicityModel:
+    """Fit the weights of the buckets ``chosen``. With labels of one kind only, every
+    score is their share.
+
+    ``found`` lists the chosen buckets of each text, ``swapped`` those of the text with
+    other groups named in it, or None where it names none.
+    """
     toxic = np.asarray(toxic, float)
     start = np.log((toxic.sum() + 0.5) / (len(toxic) - toxic.sum() + 0.5))
     weights = np.zeros(BUCKETS)
     if len(set(toxic)) < 2:
         return ToxicityModel(weights, start)
-    rows = [features(t or "") for t in texts]
-    chosen = _select(rows, toxic)
-    matrix = lambda found: np.array([np.isin(chosen, f) for f in found], np.float32)
-    x = matrix(rows)
-    swapped = [(i, s) for i, t in enumerate(texts) if t and (s := swap_identities(t)) != t]
-    change = (x[[i for i, _ in swapped]] - matrix([features(s) for _, s in swapped])
-              if swapped else np.zeros((0, len(chosen)), np.float32))
+
+    def matrix(rows: list[list[int]]) -> np.ndarray:
+        return np.array([np.isin(chosen, row) for row in rows], np.float32)
+
+    x = matrix(found)
+    named = [i for i, row in enumerate(swapped) if row is not None]
+    change = (x[named] - matrix([swapped[i] for i in named])
+              if named else np.zeros((0, len(chosen)), np.float32))
     w, bias = np.zeros(len(chosen), np.float32), start
     past, past_bias = np.full(len(chosen), 1e-8), 1e-8
     share = np.where(toxic == 1, TOXIC_WEIGHT, 1.0)
@@ -117,20 +122,45 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 300,
     return ToxicityModel(weights, float(bias))
 
 
+def training_features(texts: pd.Series) -> pd.DataFrame:
+    """The features of each text, and those of its swapped version if that differs."""
+    rows = []
+    for text in texts.fillna(""):
+        other = swap_identities(text)
+        rows.append((features(text), features(other) if other != text else None))
+    return pd.DataFrame(rows, columns=["found", "swapped"])
+
+
 def train(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id",
           text_col: str = "text") -> ToxicityModel:
     """Fit on labelled rows of ``docs`` outside the held-out fifth of ids.
 
-    ``marks`` has ``doc_id`` and ``toxic`` (0 or 1; rows with a null are left out).
+    ``marks`` has ``doc_id`` and ``toxic`` (0 or 1; rows with a null are left out). Of
+    rows that share an id, one is used. Texts stay in the tasks: the driver gets one
+    count per bucket, and then the selected buckets of each training text.
     """
     chosen = (marks.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()
                           & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS))
-    found = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-             .join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text")
-             .limit(2 * TRAIN_ROWS).toPandas())
-    return fit(found["text"].tolist(), found["toxic"].tolist())
+    listed = F.pandas_udf(training_features, "found array<int>, swapped array<int>")
+    sample = saved(
+        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "toxic", F.xxhash64("text").alias("copy"),
+                listed("text").alias("features"))
+        .groupBy("doc_id", "toxic").agg(F.min_by("features", "copy").alias("features"))
+        .select("doc_id", "toxic", "features.*"))
+    counted = (sample.select("toxic", F.explode("found").alias("bucket")).groupBy("bucket")
+               .agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("toxic")).toPandas())
+    seen, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    seen[counted["bucket"]], toxic[counted["bucket"]] = counted["seen"], counted["toxic"]
+    rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    buckets = select_features(seen, toxic, rate)
+    selected = F.lit(buckets.tolist()).cast("array<int>")
+    rows = sorted(sample.select("doc_id", "toxic", F.array_intersect("found", selected),
+                                F.array_intersect("swapped", selected)).collect())
+    return fit(buckets, [r[2] for r in rows], [r[3] for r in rows], [r[1] for r in rows])
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:

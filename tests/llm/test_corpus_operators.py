@@ -177,7 +177,8 @@ def test_classifiers_on_held_out_rows(spark):
 
 
 def test_secret_spans(docs):
-    ratio = secrets.train_markov([], ["getElementsByClassName", "internationalisation"] * 50)
+    ratio = secrets.train_markov(secrets.transitions([]), secrets.transitions(
+        ["getElementsByClassName", "internationalisation"] * 50))
     key = "wJalrXUtnFEMIK7MDENGbPxRfiCYzz8"
     text = f"é token = 'abcdefghijklmnop' AKIA{'Q7' * 8} deadbeefdeadbeef secret=short {key}"
     known = secrets.pattern_spans(text)

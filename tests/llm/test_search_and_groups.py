@@ -192,7 +192,8 @@ def test_main_text_of_repeated_rows_and_no_rows(spark):
 def test_random_strings_beside_known_secrets(spark):
     """Free candidates are found as by comparing every pair of spans, in long texts too."""
     pick = random.Random(6)
-    ratio = secrets.train_markov([], ["getElementsByClassName", "internationalisation"] * 50)
+    ratio = secrets.train_markov(secrets.transitions([]), secrets.transitions(
+        ["getElementsByClassName", "internationalisation"] * 50))
     key = lambda: "".join(pick.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=24))
     text = " ".join(pick.choice(["token=", "", "AKIA" + "Q7" * 8 + " ", "deadbeef" * 3 + "Zz9"]) + key()
                     for _ in range(2000))
