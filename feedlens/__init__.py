@@ -12,7 +12,7 @@ Subpackages:
 * ``sources``   - table readers, topic/file stream sources, corpus CSV I/O
 * ``functions`` - column expressions (post decoding, text, time buckets)
 * ``operators`` - reusable DataFrame operators (dedup, top-k, sampling, graph,
-  sketches, sentiment model)
+  sentiment model)
 * ``plans``     - the named reports, each a function of (spark, base path)
 * ``streaming`` - named, restartable streaming jobs and idempotent sinks
 """

@@ -1 +1 @@
-"""Reusable DataFrame operators: post handling, top-k, sampling, graph, sketches."""
+"""Reusable DataFrame operators: post handling, top-k, sampling, graph."""

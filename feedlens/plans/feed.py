@@ -16,7 +16,6 @@ from feedlens.functions.text import normalised_tags
 from feedlens.functions.time import hour_start, utc_day, utc_hour
 from feedlens.operators import posts as ops
 from feedlens.operators.graph import connected_components
-from feedlens.operators.sketches import heavy_hitters
 from feedlens.operators.topk import top_k, top_k_per_group
 from feedlens.sources.tables import feed_records, timeline_statuses
 
@@ -391,16 +390,17 @@ def approx_post_length_quantiles(spark: SparkSession, base: str,
 
 
 def approx_top_hashtags(spark: SparkSession, base: str, k: int = 10,
-                        counters: int = 2000) -> DataFrame:
-    """The ``k`` most used tags, counted by a mergeable fixed-size summary.
+                        counters: int = 6000) -> DataFrame:
+    """The ``k`` most used tags, counted by a mergeable summary of fixed size.
 
-    Each task keeps at most ``counters`` counters (Misra-Gries); the merged
-    summary under-counts any tag by at most (tag occurrences)/(counters + 1).
+    Each task tracks at most ``counters`` tags. At the default, a count is off by less
+    than a thousandth of all tag occurrences.
     """
-    tags = record_tags(spark, base).select("tag")
-    summary = heavy_hitters(tags, "tag", counters)
-    ranked = top_k(summary, k, [F.col("count").desc(), F.col("tag")])
-    return ranked.select(F.col("rank").cast("int"), "tag",
+    summary = record_tags(spark, base).agg(
+        F.call_function("approx_top_k", F.col("tag"), F.lit(k), F.lit(counters)).alias("tags"))
+    found = summary.select(F.inline("tags"))
+    ranked = top_k(found, k, [F.col("count").desc(), F.col("item")])
+    return ranked.select(F.col("rank").cast("int"), F.col("item").alias("tag"),
                          F.col("count").alias("approx_posts"))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from feedlens.functions.time import hour_start, utc_day
 from feedlens.operators import posts as ops
 from feedlens.operators.graph import connected_components
-from feedlens.operators.sketches import heavy_hitters
 from feedlens.plans import feed
 
 
@@ -70,19 +69,6 @@ def test_cooccurrence_pairs_against_python(spark, sf001):
     assert got == dict(want)
 
 
-def test_heavy_hitters_error_bound(spark):
-    # Made-up stream: a few heavy items over a long tail, in several tasks.
-    items = [f"h{i % 5}" for i in range(5000)] + [f"t{i}" for i in range(3000)]
-    df = spark.createDataFrame([(x,) for x in items], "tag string").repartition(6)
-    k = 50
-    summary = {r["tag"]: r["count"] for r in heavy_hitters(df, "tag", k).collect()}
-    exact = Counter(items)
-    bound = len(items) / (k + 1)
-    assert len(summary) <= k
-    for tag, n in exact.items():
-        assert 0 <= n - summary.get(tag, 0) <= bound
-
-
 def test_approx_top_hashtags_within_tolerance(spark, sf001):
     tags = [r[0] for r in feed.record_tags(spark, sf001).select("tag").collect()]
     exact = Counter(tags)
