@@ -160,48 +160,70 @@ def upsert_status_table(spark: SparkSession, batch: DataFrame, table: str,
                         spark.read.parquet(f"{new_version}/polls"))
 
 
-def status_table_writer(root: str):
+#: Parts of a status table; each micro-batch rewrites only those its statuses fall into.
+TABLE_PARTS = 64
+
+
+def table_part(parts: int = TABLE_PARTS) -> Column:
+    """The part of the status table that holds a status."""
+    return F.pmod(F.xxhash64("status_id"), F.lit(parts)).cast("int")
+
+
+def newest_parts(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """``part, version``: the newest version of each part of the status table at ``root``
+    (below ``before``). Poll keys are written last, so a version without them is unfinished."""
+    versions = spark.read.parquet(f"{root}/polls").select("part", "version")
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    return versions.groupBy("part").agg(F.max("version").alias("version"))
+
+
+def stored_parts(spark: SparkSession, root: str, name: str, parts: DataFrame) -> DataFrame:
+    """Rows of ``state`` or ``polls`` in the given versions of parts; ``parts`` has a row
+    per part at most, and the scan skips all other folders."""
+    return (spark.read.parquet(f"{root}/{name}").join(F.broadcast(parts), ["part", "version"])
+            .drop("part", "version"))
+
+
+def status_table_writer(root: str, parts: int = TABLE_PARTS):
     """A ``foreachBatch`` writer that upserts each micro-batch of raw polls
     into the versioned status table at ``root``.
 
-    Epoch N writes ``state/version=N`` and ``polls/version=N`` from version
-    N-1 and the batch, each by dynamic partition overwrite: a replayed epoch
-    rewrites its own version only, and earlier versions stay readable (and
-    can be expired by the table's retention).
+    The table is split by a hash of the status id into ``parts`` parts, a number that must
+    stay the same for the life of the table. Epoch N writes version N of the parts that the
+    batch touches, from their newest earlier version and the batch; all other parts stay as
+    they are. A replayed epoch rewrites its own version only, and earlier versions stay
+    readable (and can be expired by the table's retention, but for the newest of each part).
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         state = status_state_of(one_row_per_poll(batch))
         polls = poll_keys(batch)
-        previous = latest_version(spark, root, before=epoch_id)
-        if previous is not None:
-            stored = spark.read.parquet(f"{root}/state").where(F.col("version") == previous)
-            state = merge_status_state(stored.drop("version"), state)
-            seen = spark.read.parquet(f"{root}/polls").where(F.col("version") == previous)
-            polls = polls.unionByName(seen.drop("version")).distinct()
+        if path_exists(spark, f"{root}/polls"):
+            touched = newest_parts(spark, root, before=epoch_id).join(
+                batch.select(table_part(parts).alias("part")).distinct(), "part")
+            state = merge_status_state(stored_parts(spark, root, "state", touched), state)
+            polls = polls.unionByName(stored_parts(spark, root, "polls", touched)).distinct()
         for name, rows in (("state", state), ("polls", polls)):
-            (rows.withColumn("version", F.lit(epoch_id).cast("long"))
+            (rows.withColumns({"version": F.lit(epoch_id).cast("long"), "part": table_part(parts)})
+             .hint("rebalance", "part")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("version").parquet(f"{root}/{name}"))
+             .partitionBy("version", "part").parquet(f"{root}/{name}"))
     return write
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest version of the status table at ``root`` (below ``before``)."""
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest version in the status table at ``root``."""
     if not path_exists(spark, f"{root}/polls"):
         return None
-    versions = spark.read.parquet(f"{root}/polls").select("version").distinct()
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    return versions.agg(F.max("version")).first()[0]
+    return newest_parts(spark, root).agg(F.max("version")).first()[0]
 
 
 def read_status_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current status table: its newest version, with ``polls`` counted."""
-    version = latest_version(spark, root)
-    state = spark.read.parquet(f"{root}/state").where(F.col("version") == version)
-    polls = spark.read.parquet(f"{root}/polls").where(F.col("version") == version)
-    return finish_state(state.drop("version"), polls.drop("version"))
+    """The current status table: the newest version of each part, with ``polls`` counted."""
+    newest = newest_parts(spark, root)
+    return finish_state(stored_parts(spark, root, "state", newest),
+                        stored_parts(spark, root, "polls", newest))
 
 
 def status_edit_history(spark: SparkSession, base: str) -> DataFrame:

@@ -132,3 +132,19 @@ def test_streaming_status_upserts(spark, sf001, scratch_dir):
     before = sorted(map(tuple, table.collect()))
     writer(spark.read.parquet(f"{source}/c"), statuses.latest_version(spark, root))
     assert sorted(map(tuple, statuses.read_status_table(spark, root).collect())) == before
+
+
+def test_status_table_rewrites_touched_parts_only(spark, sf001, scratch_dir):
+    polls = timeline_statuses(spark, sf001)
+    root = f"{scratch_dir}/parts"
+    write = statuses.status_table_writer(root, parts=8)
+    write(polls, 0)
+    one = polls.where(F.col("status_id") == polls.agg(F.min("status_id")).first()[0])
+    later = one.withColumn("polled_at", F.col("polled_at") + F.expr("INTERVAL 90 DAYS"))
+    write(later, 1)
+    versions = {r["part"]: r["version"] for r in statuses.newest_parts(spark, root).collect()}
+    assert len(versions) == 8 and sorted(versions.values()) == [0] * 7 + [1]
+    want = statuses.status_state_of(statuses.one_row_per_poll(polls.unionByName(later)))
+    got = statuses.read_status_table(spark, root)
+    want = want.select(*got.columns)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
