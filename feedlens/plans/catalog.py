@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.plans import archive, commits, corpus, feed, live, sentiment, statuses, topics
+from feedlens.plans import (archive, commits, corpus, feed, links, live, search, sentiment,
+                            statuses, topics)
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +15,7 @@ Report = Callable[[SparkSession, str], DataFrame]
 def reports() -> dict[str, Report]:
     """Every report of a base folder, by name."""
     out: dict[str, Report] = {}
-    for module in (feed, corpus, statuses, archive, commits, sentiment, topics):
+    for module in (feed, corpus, statuses, archive, commits, sentiment, topics, links, search):
         for name in getattr(module, "REPORTS", ()):
             out[name] = getattr(module, name)
     out.update({

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from feedlens.plans import archive, commits, corpus, feed, live, sentiment, statuses, topics
+from feedlens.plans import (archive, commits, corpus, feed, links, live, search, sentiment,
+                            statuses, topics)
 
 ALIASES = {
     "avg_post_length_by_user": feed.avg_post_length,
@@ -12,7 +13,8 @@ ALIASES = {
 def report(name: str):
     if name in ALIASES:
         return ALIASES[name]
-    for module in (feed, live, corpus, statuses, archive, commits, sentiment, topics):
+    for module in (feed, live, corpus, statuses, archive, commits, sentiment, topics,
+                   links, search):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
