@@ -77,6 +77,28 @@ def test_large_groups_of_near_copies(spark, monkeypatch):
     assert compared[1] < 3 * compared[0] and compared[1] < 600 * 599 / 2 / 10
 
 
+def test_many_compared_sets_leave_the_texts_where_they_are(spark, monkeypatch):
+    """Sets are computed again without a shuffle of whole texts, however many are wanted."""
+    monkeypatch.setattr(similar_sets, "BROADCAST_ROWS", 20)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = list(near_copies(70))
+        docs = spark.createDataFrame(texts, "doc_id long, text string")
+        assert found_components(set_join.near_duplicates(docs)) == components(texts, 3, 4)
+        nodes = spark.createDataFrame(
+            [(similar_sets.fingerprint(found), i, len(found)) for i, text in texts
+             for found in [similar_sets.shingles(text, 5)]],
+            "node long, doc_id long, size long").dropDuplicates(["node"])
+        graph = similar_sets.SetGraph(docs, nodes, 5, set_join.NEAR, lambda pairs: pairs)
+        sets = graph._sets(nodes.select("node"))
+        assert "Exchange hashpartitioning" not in sets._jdf.queryExecution().toString()
+        assert {r["node"]: len(r["tokens"]) for r in sets.collect()} == {
+            r["node"]: r["size"] for r in nodes.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_signature_join_matches_all_pairs(spark):
     texts = [*near_copies(150), (900, None), (901, ""), (902, "one two"), (903, "One  two"),
              (904, " ".join(f"long{i}" for i in range(9000))), (905, " ".join(f"long{i}" for i in range(8500)))]
