@@ -99,6 +99,20 @@ def test_many_compared_sets_leave_the_texts_where_they_are(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_passages_of_different_texts_stay_out_of_the_lists(spark):
+    """A passage that a few of many texts share is posted by none of them."""
+    pick = random.Random(5)
+    word = lambda: f"v{pick.randrange(10 ** 9)}"
+    passage = "one passage that some texts quote word for word"
+    texts = [(i, " ".join([*(word() for _ in range(60)), passage if i % 300 == 0 else word(),
+                           *(word() for _ in range(60))])) for i in range(12000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(32, "doc_id")
+    bits = set_join._counter_bits(len(texts))
+    counted = set_join._sets(docs, 5, bits).where("part is not null").select("part", "counts")
+    postings = set_join._postings(docs, set_join._frequencies(counted, bits), 5)
+    assert postings.groupBy("token").count().where("count > 1").isEmpty()
+
+
 def test_signature_join_matches_all_pairs(spark):
     texts = [*near_copies(150), (900, None), (901, ""), (902, "one two"), (903, "One  two"),
              (904, " ".join(f"long{i}" for i in range(9000))), (905, " ".join(f"long{i}" for i in range(8500)))]
