@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import os
+import subprocess
+import sys
+
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from feedlens.operators import logistic
 from feedlens.operators import sentiment as model_ops
 from feedlens.plans import sentiment
 from feedlens.sources.tables import corpus
@@ -59,3 +66,47 @@ def test_scored_text_removes_markup(spark):
     # Made-up post markup for the test.
     df = spark.createDataFrame([('<p>I &lt;3 <a href="x">AI</a> &amp;amp; more</p>',)], "c string")
     assert df.select(scored_text(F.col("c"))).first()[0] == " I <3  AI  &amp; more "
+
+
+def test_classifiers_equal_those_of_spark_ml(spark, monkeypatch):
+    """Made-up texts of 200 words, whose blocks lie in several partitions."""
+    monkeypatch.setattr(logistic, "BLOCK", 60)
+    rows = spark.range(600, numPartitions=3).selectExpr(
+        "transform(sequence(0, 11), i -> concat('w', cast(pow(pmod(xxhash64(id, i), 1000) / 1000, 2) * 200 as int)))"
+        " as list").selectExpr("array_join(list, ' ') as text",
+                               "int(size(filter(list, w -> w < 'w15')) > 5) as label")
+    penalties = [0.001, 0.1]
+    for found, penalty in zip(model_ops.fit_sentiment_models(rows, penalties), penalties):
+        features = found.stages[1].transform(found.stages[0].transform(rows))
+        expected = LogisticRegression(maxIter=100, tol=1e-6, regParam=penalty).fit(features)
+        assert found.stages[2].coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), abs=1e-5)
+        assert found.stages[2].intercept == pytest.approx(expected.intercept, abs=1e-5)
+    alike = model_ops.fit_sentiment_model(rows.withColumn("label", F.lit(1)))
+    assert model_ops.predict(alike, rows).select("prediction").distinct().collect() == [(1,)]
+
+
+# Fits a model to made-up texts with 20,000 different words.
+FIT = """
+import sys
+from pyspark.sql import SparkSession
+from feedlens.operators.sentiment import fit_sentiment_models
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", sys.argv[1] + "/checkpoints")
+         .config("spark.eventLog.enabled", "true").config("spark.eventLog.compress", "false")
+         .config("spark.eventLog.rolling.enabled", "false").config("spark.eventLog.dir", sys.argv[1]).getOrCreate())
+rows = spark.range(1000).selectExpr("int(id % 3 = 0) as label",
+    "concat('w', id % 7, ' ', array_join(transform(sequence(1, 20), i -> concat(id, '-', i)), ' ')) as text")
+fit_sentiment_models(rows, [0.0, 0.001, 0.01])
+spark.stop()
+"""
+
+
+def test_fit_sends_no_gradients_to_the_driver(scratch_dir):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", FIT, scratch_dir], cwd=root, check=True, capture_output=True,
+                   env=os.environ | {"PYTHONPATH": root})
+    log, = (f for f in os.scandir(scratch_dir) if f.is_file() and not f.name.startswith("."))
+    with open(log) as lines:
+        tasks = [json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line]
+    # the vocabulary and three times the weights take about 1 MB
+    assert sum(t["Task Metrics"]["Result Size"] for t in tasks) < 2_500_000
